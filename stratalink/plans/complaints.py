@@ -560,3 +560,25 @@ def heavy_hitters(df: DataFrame, share: float = 0.01) -> DataFrame:
 
 def approx_heavy_hitters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitters(_complaints(spark, tables_dir))
+
+
+SEGMENT_QUARTER_ROLLUP_SQL = f"""
+WITH k AS (
+  SELECT {q.id_key('cnpj')} AS id_key, segmento,
+         regexp_extract(data_file, 'Enquadramento_([0-9]{{4}})_([0-9]{{2}})', 1) AS y,
+         regexp_extract(data_file, 'Enquadramento_([0-9]{{4}})_([0-9]{{2}})', 2) AS m,
+         {q.name_key('nome')} AS name_key
+  FROM bank_registry WHERE cnpj IS NOT NULL
+), snap AS (
+  SELECT id_key, segmento FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_key ORDER BY
+      CASE WHEN y <> '' THEN make_date(CAST(y AS INTEGER), CAST(m AS INTEGER), 1) END DESC NULLS LAST,
+      name_key DESC NULLS LAST, segmento DESC NULLS LAST) AS rn FROM k) t WHERE rn = 1
+), c AS (
+  SELECT {q.id_key('cnpj_if')} AS id_key, year, quarter, {q.lenient_int(TOTAL)} AS t FROM ({_PERIOD_ROWS}) p
+)
+SELECT CAST(CASE grouping(segmento, year, quarter) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER)
+         AS level, segmento, year, quarter, count(*) AS complaint_rows, CAST(sum(t) AS BIGINT) AS total_reclamacoes
+FROM c JOIN snap ON c.id_key = snap.id_key
+GROUP BY ROLLUP (segmento, year, quarter)
+"""
