@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from stratalink.functions.numbers import decimal_ptbr, lenient_int
 from stratalink.operators.conform import Contract, Field
+from stratalink.sources.files import Family
 
 # Trusted table names, per contract.
 TRUSTED_BANKS = "trusted_bancos"
@@ -127,3 +128,51 @@ DELIVERY_SQL_TYPES = {
     "total_reclamacoes": "INT",
     "total_clientes": "INT",
 }
+
+# --- delivered file families ------------------------------------------------
+
+# Families for the raw layer, tested in this order: registry listings (tab,
+# UTF-8), employer ratings (vertical bar, UTF-8), quarterly complaints
+# (semicolon, ISO-8859-1; also any file whose name holds "tri").
+RAW_FAMILIES = (
+    Family("bancos", "\t", "UTF-8", lambda p, n: p.contains("Bancos")),
+    Family("empregados", "|", "UTF-8", lambda p, n: p.contains("Empregados")),
+    Family("reclamacoes", ";", "ISO-8859-1", lambda p, n: p.contains("Reclamacoes") | n.contains("tri")),
+)
+
+# Landing routes, tested in this order on the case-sensitive path: complaints
+# first, then registry, then ratings.  Each lands in its family's raw table
+# with that family's dialect.
+LANDING_FAMILIES = (
+    Family("reclamacoes", ";", "ISO-8859-1", lambda p, n: p.contains("Reclamacoes")),
+    Family("bancos", "\t", "UTF-8", lambda p, n: p.contains("Bancos")),
+    Family("empregados", "|", "UTF-8", lambda p, n: p.contains("Empregados")),
+)
+
+# Header of the main employer-ratings layout, as delivered.  The variant
+# ("_less") layout carries the tax id where this one has Segmento.
+RATINGS_MAIN_HEADER = (
+    "employer_name",
+    "reviews_count",
+    "culture_count",
+    "salaries_count",
+    "benefits_count",
+    "employer-website",
+    "employer-headquarters",
+    "employer-founded",
+    "employer-industry",
+    "employer-revenue",
+    "url",
+    "Geral",
+    "Cultura e valores",
+    "Diversidade e inclusão",
+    "Qualidade de vida",
+    "Alta liderança",
+    "Remuneração e benefícios",
+    "Oportunidades de carreira",
+    "Recomendam para outras pessoas(%)",
+    "Perspectiva positiva da empresa(%)",
+    "Segmento",
+    "Nome",
+    "match_percent",
+)
