@@ -187,9 +187,9 @@ def stack_family(parsed: DataFrame, families: Sequence[Family], drop_unnamed: bo
     """All data lines of the parsed files as one all-string table stacked by
     column name (case ignored): a column a file lacks is null there."""
     names = union_names(_family_layouts(parsed), drop_unnamed)
-    rows = data_lines(parsed, families).select(
-        F.transform(safe_header(header_names(F.col("header_fields"))), F.lower).alias("lsafe"),
-        field_values(F.col("fields")).alias("vals"),
+    per_file = parsed.withColumn("lsafe", F.transform(safe_header(header_names(F.col("header_fields"))), F.lower))
+    rows = data_lines(per_file, families, carry=("lsafe",)).select(
+        "lsafe", field_values(F.col("fields")).alias("vals")
     )
     cols = [F.get(F.col("vals"), F.array_position(F.col("lsafe"), n.lower()).cast("int") - 1).alias(n) for n in names]
     return rows.select(*cols), names

@@ -156,36 +156,59 @@ def parsed_files(files: DataFrame, families: Sequence[Family]) -> DataFrame:
     )
 
 
-def data_lines(parsed: DataFrame, families: Sequence[Family]) -> DataFrame:
+def data_lines(
+    parsed: DataFrame,
+    families: Sequence[Family],
+    carry: Sequence[str] = ("header_fields",),
+    spread: bool = True,
+) -> DataFrame:
     """One row per non-empty data line: path, family, line number (1 = first
-    line after the header), raw fields and header fields."""
+    line after the header), the ``carry`` columns of its file (per-file
+    values such as header arrays, computed once per file) and raw fields.
+
+    With ``spread``, exploded lines are redistributed round-robin before the
+    per-line parsing, so a single very large file is parsed by many tasks.
+    """
     delims = [f.delimiter for f in families]
     exploded = parsed.select(
-        "path", "family", "delimiter", "header_fields", F.posexplode("lines").alias("line_no", "line")
+        "path", "family", "delimiter", *carry, F.posexplode("lines").alias("line_no", "line")
     )
+    if spread:
+        exploded = exploded.repartition(int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return exploded.select(
         "path",
         "family",
         (F.col("line_no") + 1).alias("line_no"),
-        "header_fields",
+        *carry,
         split_fields(F.col("line"), F.col("delimiter"), delims).alias("fields"),
     )
 
 
 def file_line_stats(parsed: DataFrame, families: Sequence[Family]) -> DataFrame:
-    """Per file: header field count, data lines and lines whose field count
-    differs from the header's.  Counting happens inside each file's row."""
-    delims = [f.delimiter for f in families]
-    n_header = F.coalesce(F.size("header_fields"), F.lit(0))
-    bad = F.size(
-        F.filter("lines", lambda x: F.size(split_fields(x, F.col("delimiter"), delims)) != F.size("header_fields"))
+    """Per file: header, header field count, data lines and lines whose field
+    count differs from the header's.  Lines are counted after spreading, then
+    summed per file (one partial row per task and file)."""
+    per_file = parsed.select(
+        "path",
+        "family",
+        "header",
+        "modified_at",
+        F.when(F.col("header").isNull(), F.lit(0)).otherwise(F.size("header_fields")).cast("int").alias("fields"),
+    )
+    counted = (
+        data_lines(parsed, families, carry=("header_fields",))
+        .groupBy("path")
+        .agg(
+            F.count(F.lit(1)).alias("data_lines"),
+            F.count(F.when(F.size("fields") != F.size("header_fields"), 1)).alias("bad_lines"),
+        )
     )
-    return parsed.select(
+    return per_file.join(counted, "path", "left").select(
         "path",
         "family",
         "header",
-        F.when(F.col("header").isNull(), F.lit(0)).otherwise(n_header).cast("int").alias("fields"),
-        F.size("lines").cast("bigint").alias("data_lines"),
-        F.when(F.col("header").isNull(), F.lit(0)).otherwise(bad).cast("bigint").alias("bad_lines"),
+        "fields",
+        F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
+        F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
         "modified_at",
     )
