@@ -183,15 +183,20 @@ def union_names(layouts: list[list[str]], drop_unnamed: bool = True) -> list[str
     return names
 
 
-def stack_family(parsed: DataFrame, families: Sequence[Family], drop_unnamed: bool = True) -> tuple[DataFrame, list[str]]:
+def stack_family(
+    parsed: DataFrame, families: Sequence[Family], drop_unnamed: bool = True, carry_source: bool = False
+) -> tuple[DataFrame, list[str]]:
     """All data lines of the parsed files as one all-string table stacked by
-    column name (case ignored): a column a file lacks is null there."""
+    column name (case ignored): a column a file lacks is null there.  With
+    ``carry_source`` a ``_source_file`` column records each row's file."""
     names = union_names(_family_layouts(parsed), drop_unnamed)
     per_file = parsed.withColumn("lsafe", F.transform(safe_header(header_names(F.col("header_fields"))), F.lower))
     rows = data_lines(per_file, families, carry=("lsafe",)).select(
-        "lsafe", field_values(F.col("fields")).alias("vals")
+        "path", "lsafe", field_values(F.col("fields")).alias("vals")
     )
     cols = [F.get(F.col("vals"), F.array_position(F.col("lsafe"), n.lower()).cast("int") - 1).alias(n) for n in names]
+    if carry_source:
+        cols.append(F.col("path").alias("_source_file"))
     return rows.select(*cols), names
 
 
