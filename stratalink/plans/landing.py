@@ -288,3 +288,19 @@ def join_or_stack_delivery_job(spark: SparkSession, tables_dir: str) -> DataFram
     lake = Lake.scratch(spark, "final")
     ensure_database(spark, lake.delivery_db, lake.layer_path(lake.delivery_db))
     return final_dataset(spark, read_table(spark, tables_dir, "landing_rows"), lake)
+
+
+def review_sample(landing: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Keep each landed row independently with probability ``fraction``
+    (Bernoulli sampling, repeatable with ``seed``), tagged with its family
+    (``other`` for unrouted rows).  The per-row draw needs no grouping, so
+    every family is sampled at the same rate without a shuffle."""
+    routed = assign_family(landing.withColumn("path", F.col("data_file")), LANDING_FAMILIES, keep_unmatched=True)
+    tagged = routed.select(
+        "id", "data_file", "raw_data", "created_at", F.coalesce("family", F.lit("other")).alias("family")
+    )
+    return tagged.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def review_sample_by_family_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_sample(read_table(spark, tables_dir, "landing_rows"))

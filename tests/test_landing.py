@@ -108,3 +108,19 @@ def test_join_or_stack_branches(spark):
 def test_join_or_stack_job_runs(spark, sf01):
     r = landing.join_or_stack_delivery_job(spark, sf01).collect()
     assert len(r) == 1 and r[0].branch in ("joined", "complaints_only", "stacked", "none")
+
+
+def test_review_sample_bounds(spark, sf01):
+    import math
+
+    out = landing.review_sample_by_family_job(spark, sf01)
+    again = landing.review_sample_by_family_job(spark, sf01)
+    assert sorted(r.id for r in out.collect()) == sorted(r.id for r in again.collect())
+    src = spark.read.parquet(sf01 + "/landing_rows.parquet")
+    assert out.drop("family").exceptAll(src).isEmpty()
+    pdf = pd.read_parquet(sf01 + "/landing_rows.parquet")
+    fam = pdf.data_file.map(lambda p: "reclamacoes" if "Reclamacoes" in p else "bancos" if "Bancos" in p else "empregados" if "Empregados" in p else "other")
+    n = Counter(fam)
+    kept = Counter(r.family for r in out.collect())
+    for f, cnt in n.items():
+        assert abs(kept.get(f, 0) - 0.01 * cnt) <= 4 * math.sqrt(0.01 * cnt) + 2
