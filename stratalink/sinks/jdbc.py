@@ -119,7 +119,7 @@ def refresh_typed_table(
 def id_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict[str, str]) -> tuple[int, int]:
     q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b"
     r = spark.read.jdbc(url, q, properties=properties).first()
-    return (int(r["LO"] if "LO" in r else r["lo"] or 0), int(r["HI"] if "HI" in r else r["hi"] or 0))
+    return int(r[0] or 0), int(r[1] or 0)
 
 
 def read_in_ranges(

@@ -193,3 +193,16 @@ def test_correlation_against_numpy(spark, sf01):
     if len(rows) >= 2:
         a = np.array(rows, dtype=float)
         assert got.correlation == pytest.approx(np.corrcoef(a[:, 0], a[:, 1])[0, 1], rel=1e-9)
+
+
+def test_match_percent_recompute(spark, sf01):
+    out = ratings.match_score_recompute_job(spark, sf01)
+    rows = out.collect()
+    src = spark.read.parquet(sf01 + "/employer_ratings.parquet").count()
+    assert len(rows) == src
+    orphan_names = {r[0] for r in duckdb_rows(sf01, ratings.ORPHAN_RATINGS_SQL)[1]}
+    for r in rows:
+        if r.recomputed_percent is not None:
+            assert 0 <= r.recomputed_percent <= 100
+        if r.nome is not None and r.nome not in orphan_names:
+            assert r.recomputed_percent == 100
