@@ -9,6 +9,7 @@ data line is projected onto the family's union of names by position lookup.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from stratalink.plans.presets import RATINGS_MAIN_HEADER, RAW_FAMILIES, RAW_TABL
 from stratalink.sinks.lake import Lake, write_table
 from stratalink.sources.files import (
     Family,
+    assign_family,
     data_lines,
     decode_content,
     delimited_only,
@@ -268,6 +270,29 @@ def typed_raw_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- raw layer ---------------------------------------------------------------
 
 
+def stage_lines(parsed: DataFrame, families: Sequence[Family], path: str) -> DataFrame:
+    """Parse every file once into a staging table under ``path``, partitioned
+    by family: one row per file with its safe header (``line_no`` 0) and one
+    row per data line with its field values.  Later steps read only the
+    columns and family partitions they need, so file contents are decoded and
+    split a single time however many tables are built from them."""
+    per_file = parsed.filter(F.col("header").isNotNull()).withColumn(
+        "safe", safe_header(header_names(F.col("header_fields")))
+    )
+    with_header_row = per_file.withColumn(
+        "lines", F.concat(F.array(F.lit(None).cast("string")), F.col("lines"))
+    )
+    rows = data_lines(with_header_row, families, carry=("safe",)).select(
+        "family",
+        "path",
+        (F.col("line_no") - 1).alias("line_no"),
+        "safe",
+        F.when(F.col("line_no") > 1, field_values(F.col("fields"))).alias("vals"),
+    )
+    rows.write.partitionBy("family").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def load_raw_layer(
     spark: SparkSession,
     files: DataFrame,
@@ -277,19 +302,34 @@ def load_raw_layer(
 ) -> DataFrame:
     """Write one all-string raw table per family present (replacing earlier
     data and definition) and return files and rows per family.  A family
-    without files, or whose files hold no header, gets no table."""
-    parsed = parsed_files(files, families)
-    stats = file_line_stats(parsed, families)
-    present = [r["family"] for r in stats.select("family").distinct().collect()]
+    without files, or whose files hold no header, gets no table.
+
+    File contents are parsed once (:func:`stage_lines`); header layouts come
+    from the staged header rows (a narrow column read), and each family's
+    table is projected from its own staged partition.
+    """
+    staged = stage_lines(parsed_files(files, families), families, f"{lake.root}/_staging/raw-lines-{uuid.uuid4().hex[:12]}")
     for fam in families:
-        if fam.name not in present:
+        part = staged.filter(F.col("family") == fam.name)
+        layouts = (
+            part.filter(F.col("line_no") == 0)
+            .groupBy("safe")
+            .agg(F.min("path").alias("first_path"))
+            .orderBy("first_path")
+            .collect()
+        )
+        names = union_names([list(r["safe"]) for r in layouts])
+        if not names:
             continue
-        fam_parsed = parsed.filter(F.col("family") == fam.name)
-        stacked, names = stack_family(fam_parsed, families)
-        if names:
-            write_table(spark, stacked, lake, lake.raw_db, tables[fam.name])
-    return stats.groupBy("family").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("data_lines").cast("bigint").alias("rows")
+        lsafe = F.transform(F.col("safe"), F.lower)
+        cols = [F.get(F.col("vals"), F.array_position(lsafe, n.lower()).cast("int") - 1).alias(n) for n in names]
+        write_table(spark, part.filter(F.col("line_no") > 0).select(*cols), lake, lake.raw_db, tables[fam.name])
+    family_files = assign_family(delimited_only(files.select("path")), families).groupBy("family").agg(
+        F.count(F.lit(1)).alias("files")
+    )
+    family_rows = staged.filter(F.col("line_no") > 0).groupBy("family").agg(F.count(F.lit(1)).alias("rows"))
+    return family_files.join(family_rows, "family", "left").select(
+        "family", "files", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
 
 
