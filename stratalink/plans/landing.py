@@ -19,7 +19,7 @@ from stratalink.functions.headers import blank_to_unnamed, unique_names
 from stratalink.operators.ids import dense_ids
 from stratalink.operators.link import join_if_possible
 from stratalink.plans.presets import LANDING_FAMILIES
-from stratalink.sinks.lake import Lake, ensure_checkpoint_dir, ensure_database, write_table
+from stratalink.sinks.lake import Lake, ensure_database, materialize, write_table
 from stratalink.sources.files import Family, assign_family, data_lines, field_values, file_line_stats, parsed_files
 from stratalink.sources.tables import read_table
 
@@ -90,9 +90,8 @@ def land_files(
     and the run's load time; skipped files are recorded with their reason.
     A rerun appends again: nothing is de-duplicated."""
     ensure_database(spark, lake.raw_db, lake.layer_path(lake.raw_db))
-    ensure_checkpoint_dir(spark)
     rows, skipped = landed_rows(files, families)
-    rows = rows.checkpoint()
+    rows = materialize(rows, "landing-rows")
     write_table(spark, skipped, lake, lake.raw_db, "landing_skipped_files", mode="append")
     loaded_at = spark.range(1).select(F.localtimestamp().alias("t")).first()["t"]
     for fam in dict.fromkeys(f.name for f in families):

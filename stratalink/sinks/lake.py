@@ -140,3 +140,17 @@ def skip_empty(df: DataFrame) -> bool:
     """True when ``df`` has rows; sinks guarded by it write nothing for empty
     input, so earlier output survives."""
     return not df.isEmpty()
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared checkpoint directory
+    and read it back.
+
+    This cuts the lineage like a reliable checkpoint (and survives lost
+    executors), but computes the input a single time, where an eager
+    ``checkpoint()`` runs it once to count and again to write.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/stratalink/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
