@@ -110,5 +110,5 @@ FROM b LEFT JOIN r ON b.nk = r.nk LEFT JOIN c ON b.ik = c.ik
 """
 
 
-# Reference statement of the delivery rows, in DuckDB SQL over the raw tables.
+# The delivery rows stated as plain SQL (DuckDB dialect) over the raw tables.
 BANK_DELIVERY_SQL = _delivery_sql()

@@ -69,7 +69,7 @@ def test_extension_scan(spark, sf01):
         assert r.mismatched == sum(1 for x in rest if len(ref.split_fields(x, d)) != n)
 
 
-def _stacked_reference(tables_dir, family):
+def _stacked_expected(tables_dir, family):
     rows, order = [], {}
     for path, fam, d, header, data in sorted(ref.family_files(tables_dir)):
         if fam != family or header is None:
@@ -94,7 +94,7 @@ def test_raw_layer_load(spark, sf01):
         exp[fam] = (f + 1, n + len(data))
     assert report == exp
     for fam, table in (("bancos", "raw_bancos"), ("empregados", "raw_empregados"), ("reclamacoes", "raw_reclamacoes")):
-        cols, rows = _stacked_reference(sf01, fam)
+        cols, rows = _stacked_expected(sf01, fam)
         if not cols:
             continue
         df = spark.table(f"{lake.raw_db}.{table}")
@@ -105,7 +105,7 @@ def test_raw_layer_load(spark, sf01):
 
 def test_typed_scan(spark, sf01):
     got = {r.column: r.type for r in intake.typed_raw_scan_job(spark, sf01).collect()}
-    cols, rows = _stacked_reference(sf01, "reclamacoes")
+    cols, rows = _stacked_expected(sf01, "reclamacoes")
     import re
 
     for i, c in enumerate(cols):
