@@ -3,6 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from stratalink.plans import intake
+from stratalink.plans.presets import RATINGS_MAIN_HEADER
 from stratalink.sinks.lake import Lake
 
 import filesref as ref
@@ -124,6 +125,14 @@ def test_typed_scan(spark, sf01):
 
 def test_positional_stack(spark, sf01):
     df = intake.positional_union_scan_job(spark, sf01)
-    assert len(df.columns) == 23 and df.columns[20] == "Segmento" and df.columns[0] == "employer_name"
-    n = sum(len(data) for _, fam, _, _, data in ref.family_files(sf01) if fam == "empregados")
-    assert df.count() == n
+    main = list(RATINGS_MAIN_HEADER)
+    names = ref.safe_names(main)
+    assert df.columns == names and names[20] == "Segmento" and names[0] == "employer_name"
+    exp = Counter()
+    for path, fam, d, header, data in ref.family_files(sf01):
+        if fam != "empregados":
+            continue
+        for line in data:
+            vals = [ref.unquote(x) for x in ref.split_fields(line, d)]
+            exp[tuple(vals[i] if i < len(vals) else None for i in range(len(names)))] += 1
+    assert Counter(tuple(r) for r in df.collect()) == exp and sum(exp.values()) > 0
