@@ -14,6 +14,7 @@ path; each family has a delimiter and a charset.
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -36,16 +37,54 @@ class Family:
 
 def read_file_tree(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """List and load every file under ``root`` at any depth as a files table.
-    Paths are made relative to ``root``."""
+    Paths are made relative to ``root``.
+
+    Spark's file sources skip zero-length files, so those (an empty delivery
+    still counts as a delivered file) are listed separately from the file
+    system's metadata and added with empty content.
+    """
     r = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         r = r.option("pathGlobFilter", glob)
     df = r.load(root)
     prefix = root.rstrip("/") + "/"
     rel = F.regexp_replace(F.col("path"), "^(file:)?/*" + _regex_quote(prefix.lstrip("/")), "")
-    return df.select(
-        rel.alias("path"), "content", F.col("length").cast("bigint"), F.col("modificationTime").alias("modified_at")
+    loaded = df.select(
+        rel.alias("path"),
+        "content",
+        F.col("length").cast("bigint"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
+    empty = [(p, m) for p, m in zero_length_files(spark, root) if glob is None or fnmatch.fnmatch(p.rsplit("/", 1)[-1], glob)]
+    if not empty:
+        return loaded
+    extra = spark.createDataFrame(empty, "path string, modified_ms long").select(
+        "path",
+        F.lit(b"").cast("binary").alias("content"),
+        F.lit(0).cast("bigint").alias("length"),
+        F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("modified_at"),
+    )
+    return loaded.unionByName(extra)
+
+
+def zero_length_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+    """Relative paths and modification times (ms) of empty files under
+    ``root``, from the file system's listing (metadata only)."""
+    jvm = spark.sparkContext._gateway.jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    base = fs.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    it = fs.listFiles(path, True)
+    out = []
+    while it.hasNext():
+        st = it.next()
+        if st.getLen() == 0:
+            full = st.getPath().toUri().getPath()
+            name = full.rsplit("/", 1)[-1]
+            if name.startswith(".") or name.startswith("_"):
+                continue
+            out.append((full[len(base):] if full.startswith(base) else full, int(st.getModificationTime())))
+    return out
 
 
 def _regex_quote(s: str) -> str:

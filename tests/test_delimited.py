@@ -39,3 +39,34 @@ def test_listing_and_family_read(spark, sf01):
     got = Counter(tuple(r) for r in stacked.drop("_source_file").collect())
     exp = Counter(tuple(r) for r in raw.collect())
     assert got == exp
+
+
+def test_file_tree_equals_files_table(spark, sf01):
+    from stratalink.sources.files import read_file_tree
+
+    root = _materialise(spark, sf01)
+    tree = {r.path: (bytes(r.content), r.length) for r in read_file_tree(spark, root).collect()}
+    pdf = pd.read_parquet(os.path.join(sf01, "source_files.parquet"))
+    assert tree == {p: (bytes(c), int(n)) for p, c, n in zip(pdf.path, pdf.content, pdf.length)}
+
+
+def test_folder_stream_loads_each_file_once(spark, sf01):
+    import shutil
+
+    from stratalink.streaming import loads
+
+    root = _materialise(spark, sf01)
+    inbox = tempfile.mkdtemp(prefix="arrivals-", dir=spark.conf.get("spark.checkpoint.dir"))
+    lake = Lake.scratch(spark, "folderstream")
+    names = sorted(os.listdir(os.path.join(root, "raw")))
+    half = len(names) // 2
+    for n in names[:half]:
+        shutil.copytree(os.path.join(root, "raw", n), os.path.join(inbox, "raw", n))
+    loads.incremental_raw_load(spark, loads.file_tree_stream(spark, inbox, max_files=2), lake)
+    for n in names[half:]:
+        shutil.copytree(os.path.join(root, "raw", n), os.path.join(inbox, "raw", n))
+    got = {r.family: (r.files, r.rows) for r in loads.incremental_raw_load(spark, loads.file_tree_stream(spark, inbox, max_files=2), lake).collect()}
+    # zero-length files are invisible to file streams: compare without them
+    nonempty = intake.source_files(spark, sf01).filter("length > 0")
+    full = intake.load_raw_layer(spark, nonempty, Lake.scratch(spark, "cmp"))
+    assert got == {r.family: (r.files, r.rows) for r in full.collect()}
