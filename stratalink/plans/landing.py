@@ -191,7 +191,7 @@ def expand_landed(
             continue
         wide = wide_family(routed, fam, keys[fam])
         write_table(spark, complete_rows(wide), lake, lake.trusted_db, f"expanded_{fam}")
-        present = F.forall(F.array(*[F.lit(k) for k in keys[fam]]), lambda k: F.col("payload").getItem(k).isNotNull())
+        present = F.forall(F.array(*[F.lit(k) for k in keys[fam]]), lambda k: F.col("payload")[k].isNotNull())
         reports.append(
             routed.filter(F.col("family") == fam).agg(
                 F.lit(fam).alias("family"),
