@@ -206,3 +206,42 @@ def test_match_percent_recompute(spark, sf01):
             assert 0 <= r.recomputed_percent <= 100
         if r.nome is not None and r.nome not in orphan_names:
             assert r.recomputed_percent == 100
+
+
+def test_similar_names_against_all_pairs(spark):
+    import random
+
+    rng = random.Random(7)
+    # made-up word sets: one word in most sets, several of one or two words,
+    # repeated sets and sets of different sizes
+    vocab = [f"W{i}" for i in range(30)]
+    left, right = [], []
+    for i in range(120):
+        n = rng.choice([1, 2, 2, 3, 4, 6])
+        s = set(rng.sample(vocab, n))
+        if rng.random() < 0.7:
+            s.add("HOT")
+        (left if i % 2 else right).append((f"k{i}", sorted(s)))
+    left.append(("dup", right[0][1]))
+    ldf = spark.createDataFrame(left, "k string, tokens array<string>")
+    rdf = spark.createDataFrame(right, "k string, tokens array<string>")
+    for t in (0.3, 0.5, 2 / 3, 0.8, 1.0):
+        expected = set()
+        for lk, lt in left:
+            for rk, rt in right:
+                a, b = set(lt), set(rt)
+                if len(a & b) / len(a | b) >= t:
+                    expected.add((lk, rk, round(len(a & b) / len(a | b), 9)))
+        got = {(r.lk, r.rk, round(r.similarity, 9)) for r in ratings.similar_names(ldf, rdf, t).collect()}
+        assert got == expected, t
+
+
+def test_components_long_chain_and_hub(spark):
+    # made-up graph: a path of 300 nodes (diameter far above the round count
+    # label jumping needs), a star around one hub, and a lone node
+    chain = [(f"n{i:04d}", f"n{i + 1:04d}") for i in range(299)]
+    star = [("hub", f"s{i:03d}") for i in range(200)]
+    edges = spark.createDataFrame(chain[::-1] + star + [("lone", "lone")], "a string, b string")
+    got = {r.node: r.label for r in linkage.connected_components(edges).collect()}
+    expected = _union_find_components(chain + star + [("lone", "lone")])
+    assert got == expected
