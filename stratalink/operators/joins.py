@@ -2,8 +2,9 @@
 
 Strategy, in order:
 
-1. If the small side has a proven row bound (counted, not estimated), it is
-   broadcast: the big side is never shuffled, so key skew costs nothing.
+1. If the small side has a proven row and byte bound (counted, not
+   estimated), it is broadcast: the big side is never shuffled, so key skew
+   costs nothing.
 2. Otherwise both sides are shuffled on the key, and the hot keys of the big
    side are salted: their rows are spread over ``salt_buckets`` sub-keys and
    the matching small-side rows are replicated once per sub-key.  The list of
@@ -17,20 +18,38 @@ defence; nothing here depends on it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 DEFAULT_SALT_BUCKETS = 64
 DEFAULT_MAX_HOT_KEYS = 200
 _SALT = "__salt"
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> int | None:
-    """Count rows, but stop once ``limit`` is exceeded; None means "more"."""
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes one row takes in Spark's row format, near enough: eight per
+    field plus the variable-length text, binary and nested values."""
+    parts = [F.lit(8 * max(1, len(df.schema.fields)))]
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (StringType, BinaryType)):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+    return reduce(lambda a, b: a + b, parts).cast("long")
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows taking at most
+    ``max_bytes`` bytes, both counted over the data (one pass that stops
+    reading after ``max_rows + 1`` rows), never estimated from statistics."""
+    got = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    return got["n"] <= max_rows and (got["b"] or 0) <= max_bytes
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
@@ -53,6 +72,7 @@ def skew_safe_join(
     keys: Sequence[str],
     how: str = "inner",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
@@ -64,7 +84,7 @@ def skew_safe_join(
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
     keys = list(keys)
-    if row_count_at_most(small, broadcast_rows) is not None:
+    if fits_broadcast(small, broadcast_rows, broadcast_bytes):
         return big.join(F.broadcast(small), keys, how)
 
     hot = hot_keys(big, keys, max_hot_keys).withColumn("__hot", F.lit(True))

@@ -46,3 +46,18 @@ def test_broadcast_and_salted_paths_agree(spark, sf01):
     b = link_banks(banks, reviews, complaints, broadcast_rows=10)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert a.count() == b.count()
+
+
+def test_byte_bound_blocks_broadcast(spark):
+    from stratalink.operators.joins import fits_broadcast, skew_safe_join
+
+    small = spark.createDataFrame([("a", "x" * 100, [1, 2]), ("b", None, None)], "k string, v string, a array<int>")
+    assert fits_broadcast(small, 2, 1000)
+    assert not fits_broadcast(small, 1, 1000)
+    assert not fits_broadcast(small, 2, 100)
+    # one key holds most rows of the big side
+    big = spark.createDataFrame([("a", i) for i in range(300)] + [("b", 1), (None, 2), ("c", 3)], "k string, i int")
+    wide = skew_safe_join(big, small, ["k"], "left")
+    salted = skew_safe_join(big, small, ["k"], "left", broadcast_bytes=10, salt_buckets=4)
+    assert wide.count() == salted.count() == 303
+    assert wide.exceptAll(salted).isEmpty() and salted.exceptAll(wide).isEmpty()
