@@ -54,6 +54,21 @@ def lenient_int(c: Column | str) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL) & in_range, as_long.cast("int"))
 
 
+def count_ptbr(c: Column | str) -> Column:
+    """Read a count as written in Brazilian figures, as a 64-bit integer.
+
+    ``1.234`` and ``1.234.567`` carry thousands separators (1234, 1234567);
+    plain digits, optionally with a zero fraction (``12.0``), give their
+    whole value.  Anything else, or blank text, gives null.
+    """
+    t = F.trim(as_column(c))
+    grouped = t.rlike(r"^[0-9]{1,3}(\.[0-9]{3})+$")
+    plain = t.rlike(r"^[0-9]+(\.0*)?$")
+    return F.when(grouped, F.regexp_replace(t, r"\.", "").try_cast("long")).when(
+        plain, F.regexp_replace(t, r"\.0*$", "").try_cast("long")
+    )
+
+
 def lenient_long(c: Column | str) -> Column:
     """Like :func:`lenient_int` but for the 64-bit range."""
     t = F.trim(as_column(c))
