@@ -189,3 +189,17 @@ def test_models_on_odd_tables(spark, odd):
         return
     for job in (models.complaint_volume_model_job, models.rating_score_imputation_job, models.name_match_classifier_job):
         job(spark, odd).collect()
+
+
+def test_models_score_after_an_observed_action(spark, odd):
+    # An observed action leaves state on the session that cannot be
+    # serialized; fitted models must still score in that session.
+    if not os.path.isdir(odd):
+        return
+    from pyspark.sql import Observation
+
+    seen = Observation("rows-seen")
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 5
+    for job in (models.complaint_volume_model_job, models.rating_score_imputation_job, models.name_match_classifier_job):
+        job(spark, odd).collect()
