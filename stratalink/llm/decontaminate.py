@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalink.llm.frames import add_columns, table
+from stratalink.llm.frames import add_columns, quoted, table
 from stratalink.llm.texts import ALNUM, Words, mix
 from stratalink.sinks.lake import materialize
 
@@ -154,7 +154,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -
     )
     zero = F.lit(0).cast("bigint")
     return prints.drop("prints").join(hits, "row", "left").select(
-        *keep,
+        *[quoted(c) for c in keep],
         "n_words",
         F.coalesce("n_hit", zero).alias("n_hit"),
         F.coalesce(F.size("items").cast("bigint"), zero).alias("n_items"),
@@ -166,3 +166,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
     return find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), ["doc_id"])
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without any benchmark passage, with their columns."""
+    key = F.xxhash64(F.col("doc_id"), F.col("text"))
+    hit = find_contamination(docs.select(key.alias("hit row"), "text"), benchmark, ["hit row"]).filter("contaminated")
+    return docs.join(hit.select("hit row").distinct(), key == F.col("hit row"), "left_anti")
