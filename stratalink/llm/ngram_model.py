@@ -296,15 +296,23 @@ def score_texts(docs: DataFrame, model: Katz, word_runs: DataFrame, pair_runs: D
             total = lambda weights: np.bincount(owner, weights=weights, minlength=len(texts))
             zero = np.zeros(len(texts))
             sums = (total(known), total(m.base_scores(n)), total(m.rare_scores(n))) if bucket < buckets else (zero, zero, total(m.pair_scores(wanted, n)))
-            out.append((first + texts, *sums))
-        row, known, base, score = (np.concatenate(c) for c in zip(*out)) if out else [np.zeros(0)] * 4
-        return pa.table({"row": row.astype(np.int64), "n_known": known.astype(np.int64), "base_score": base, "score": score})
+            out.append((first, packed(texts), np.stack(sums).tobytes()))
+        return pa.table([pa.array([r[i] for r in out], k) for i, k in enumerate((pa.int64(), pa.binary(), pa.binary()))], names=["row", "texts", "sums"])
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        """Sums per text over all answers to one slice of texts."""
+        texts = [unpacked(t).astype(np.int64) for t in answers["texts"].to_pylist()]
+        sums = np.concatenate([np.frombuffer(s).reshape(3, -1) for s in answers["sums"].to_pylist()], axis=1)
+        row, at = np.unique(np.concatenate(texts), return_inverse=True)
+        known, base, score = (np.bincount(at, weights=s, minlength=len(row)) for s in sums)
+        return pa.table({"row": answers["row"][0].as_py() + row, "n_known": known.astype(np.int64), "base_score": base, "score": score})
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("row", F.monotonically_increasing_id())
     parts = materialize(rows.mapInArrow(local, PARTS), "text-scores")
     runs = word_runs.unionByName(pair_runs.withColumn("bucket", F.col("bucket") + buckets))
     asked = parts.filter("bucket is not null").select("row", "bucket", "keys", "owners")
-    answers = asked.groupBy("bucket").cogroup(runs.groupBy("bucket")).applyInArrow(answer, "row bigint, n_known bigint, base_score double, score double")
+    answers = asked.groupBy("bucket").cogroup(runs.groupBy("bucket")).applyInArrow(answer, "row bigint, texts binary, sums binary")
+    answers = answers.groupBy("row").applyInArrow(add_up, "row bigint, n_known bigint, base_score double, score double")
     sums = parts.filter("bucket is null").drop("bucket", "keys", "owners").unionByName(answers, allowMissingColumns=True)
     return sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]).drop("row")
 
