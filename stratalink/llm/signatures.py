@@ -89,6 +89,7 @@ def followed(docs: DataFrame, parts: int) -> DataFrame:
     place = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"))
     cuts = sorted(set(docs.filter("doc_id is not null").approxQuantile("place", [i / parts for i in range(1, parts)], 0.2 / parts)))
+    cuts = cuts or [0.0]
     dealt = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="place", outputCol="part").transform(docs)
     dealt = dealt.withColumn("part", F.col("part").cast("int"))
     tops = [tuple(r) for r in dealt.groupBy("part").agg(F.max("place")).orderBy("part").collect()]
