@@ -14,7 +14,7 @@ from stratalink.functions.columns import as_column
 
 # A plain decimal: optional sign, digits with an optional fraction, or a bare
 # fraction.  No exponent, no thousands separator, no NaN/Infinity.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
@@ -62,8 +62,8 @@ def count_ptbr(c: Column | str) -> Column:
     whole value.  Anything else, or blank text, gives null.
     """
     t = F.trim(as_column(c))
-    grouped = t.rlike(r"^[0-9]{1,3}(\.[0-9]{3})+$")
-    plain = t.rlike(r"^[0-9]+(\.0*)?$")
+    grouped = t.rlike(r"^[0-9]{1,3}(\.[0-9]{3})+\z")
+    plain = t.rlike(r"^[0-9]+(\.0*)?\z")
     return F.when(grouped, F.regexp_replace(t, r"\.", "").try_cast("long")).when(
         plain, F.regexp_replace(t, r"\.0*$", "").try_cast("long")
     )

@@ -41,8 +41,10 @@ def file_quarter(data_file: Column | str) -> Column:
 
 
 def listing_month(data_file: Column | str) -> Column:
-    """First day of the month of a registry listing ``Enquadramento_YYYY_MM``."""
+    """First day of the month of a registry listing ``Enquadramento_YYYY_MM``;
+    null for other names and for months that do not exist."""
     df = as_column(data_file)
     y = F.regexp_extract(df, LISTING_FILE, 1)
     m = F.regexp_extract(df, LISTING_FILE, 2)
-    return F.when(y != "", F.make_date(y.cast("int"), m.cast("int"), F.lit(1)))
+    real = (y != "") & (y != "0000") & m.between("01", "12")
+    return F.when(real, F.make_date(y.cast("int"), m.cast("int"), F.lit(1)))

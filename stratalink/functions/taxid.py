@@ -9,11 +9,11 @@ from stratalink.functions.columns import as_column
 
 # Spellings of a tax id, tested in this order on the text as written.
 CNPJ_FORMATS = (
-    ("root_dotted", r"^[0-9]{2}\.[0-9]{3}\.[0-9]{3}$"),
-    ("root_digits", r"^[0-9]{8}$"),
-    ("full_dotted", r"^[0-9]{2}\.[0-9]{3}\.[0-9]{3}/[0-9]{4}-[0-9]{2}$"),
-    ("full_digits", r"^[0-9]{14}$"),
-    ("short_digits", r"^[0-9]{1,7}$"),
+    ("root_dotted", r"^[0-9]{2}\.[0-9]{3}\.[0-9]{3}\z"),
+    ("root_digits", r"^[0-9]{8}\z"),
+    ("full_dotted", r"^[0-9]{2}\.[0-9]{3}\.[0-9]{3}/[0-9]{4}-[0-9]{2}\z"),
+    ("full_digits", r"^[0-9]{14}\z"),
+    ("short_digits", r"^[0-9]{1,7}\z"),
 )
 
 # Check-digit weights of the CNPJ: the first digit weighs digits 1-12, the
@@ -35,7 +35,7 @@ def cnpj_digits14(c: Column | str) -> Column:
     """The 14 digits of a full tax id after removing ``.``, ``/`` and ``-``;
     null when the rest is not exactly 14 ASCII digits."""
     d = F.regexp_replace(as_column(c), "[./-]", "")
-    return F.when(d.rlike("^[0-9]{14}$"), d)
+    return F.when(d.rlike(r"^[0-9]{14}\z"), d)
 
 
 def _check_digit(digits: Column, weights: tuple[int, ...]) -> Column:

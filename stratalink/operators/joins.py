@@ -1,67 +1,35 @@
 """Equi-joins that stay fast when one key holds a large share of the rows.
 
-Strategy, in order:
-
-1. If the small side has a proven row and byte bound (counted, not
-   estimated), it is broadcast: the big side is never shuffled, so key skew
-   costs nothing.
-2. Otherwise both sides are shuffled on the key, and the hot keys of the big
-   side are salted: their rows are spread over ``salt_buckets`` sub-keys and
-   the matching small-side rows are replicated once per sub-key.  The list of
-   hot keys is bounded by construction (a key is hot when it holds more than
-   ``1 / max_hot_keys`` of the rows), so collecting it is safe.
-
-Adaptive query execution (skew-join splitting) stays on as a second line of
-defence; nothing here depends on it.
+Both sides are shuffled on the key, and the hot keys of the big side are
+salted: their rows spread over sub-keys by a hash of the row, and the matching
+rows of the other side are repeated once per sub-key.  The salt depends on the
+row alone, so a task that runs again after a lost executor sends its rows to the
+same places.  At most ``max_hot_keys`` keys can be hot (a key is hot when it holds
+more than that fraction of the rows), so the hot-key list is safe to broadcast.
+Broadcasting a whole side is left to Spark, which knows its measured size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+from stratalink.functions.columns import quoted
+
 DEFAULT_SALT_BUCKETS = 64
 DEFAULT_MAX_HOT_KEYS = 200
 _SALT = "__salt"
 
 
-def _row_bytes(df: DataFrame) -> Column:
-    """Bytes one row takes in Spark's row format, near enough: eight per
-    field plus the variable-length text, binary and nested values."""
-    parts = [F.lit(8 * max(1, len(df.schema.fields)))]
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (StringType, BinaryType)):
-            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
-        elif isinstance(f.dataType, (ArrayType, MapType, StructType)):
-            parts.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
-    return reduce(lambda a, b: a + b, parts).cast("long")
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows taking at most
-    ``max_bytes`` bytes, both counted over the data (one pass that stops
-    reading after ``max_rows + 1`` rows), never estimated from statistics."""
-    got = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
-    return got["n"] <= max_rows and (got["b"] or 0) <= max_bytes
-
-
 def hot_keys(df: DataFrame, keys: Sequence[str], max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """Keys holding more than 1/max_hot_keys of the non-null-key rows.
 
     At most ``max_hot_keys`` keys can qualify, so the result is small by
     construction.  Counting uses partial (map-side) aggregation.
     """
-    nonnull = df
-    for k in keys:
-        nonnull = nonnull.filter(F.col(k).isNotNull())
-    counts = nonnull.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    counts = df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     total = counts.select(F.sum("__n")).scalar()
     return counts.filter(F.col("__n") * F.lit(max_hot_keys) > total).select(*keys)
 
@@ -71,12 +39,10 @@ def skew_safe_join(
     small: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Join ``big`` (streamed, possibly skewed) with ``small`` on equal ``keys``.
+    """Join ``big`` (possibly skewed) with ``small`` on equal ``keys``.
 
     ``how`` is ``inner`` or ``left`` (keeping every ``big`` row).  Null keys
     never match.  The output holds the key columns once.
@@ -84,51 +50,30 @@ def skew_safe_join(
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
     keys = list(keys)
-    if fits_broadcast(small, broadcast_rows, broadcast_bytes):
-        return big.join(F.broadcast(small), keys, how)
-
-    hot = hot_keys(big, keys, max_hot_keys).withColumn("__hot", F.lit(True))
-    hot = F.broadcast(hot)
+    hot = F.broadcast(hot_keys(big, keys, max_hot_keys).withColumn("__hot", F.lit(True)))
+    row = F.xxhash64(*[quoted(c) for c in big.columns])
     big_salted = (
-        big.join(hot, keys, "left")
-        .withColumn(
-            _SALT,
-            F.when(F.col("__hot"), (F.rand(17) * salt_buckets).cast("int")).otherwise(F.lit(0)),
-        )
-        .drop("__hot")
-    )
-    small_salted = (
-        small.join(hot, keys, "left")
-        .withColumn(
-            _SALT,
-            F.explode(
-                F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-            ),
-        )
+        big.withColumn(_SALT, F.pmod(row, F.lit(salt_buckets)).cast("int"))
+        .join(hot, keys, "left")
+        .withColumn(_SALT, F.when(F.col("__hot"), F.col(_SALT)).otherwise(F.lit(0)))
         .drop("__hot")
     )
-    return big_salted.join(small_salted, keys + [_SALT], how).drop(_SALT)
+    sub_keys = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    small_salted = small.join(hot, keys, "left").withColumn(_SALT, F.explode(sub_keys)).drop("__hot")
+    return big_salted.join(small_salted, [*keys, _SALT], how).drop(_SALT)
 
 
-def left_join_preserving_small(
-    small: DataFrame,
-    big: DataFrame,
-    key: str,
-    big_columns: Sequence[str],
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """``small LEFT JOIN big`` without shuffling ``big`` on a skewed key.
+def left_join_preserving_small(small: DataFrame, big: DataFrame, key: str, big_columns: Sequence[str]) -> DataFrame:
+    """``small LEFT JOIN big`` with the hot keys of ``big`` split.
 
-    A left join that preserves the small side cannot broadcast it, so it is
-    rewritten as (big ⋈ small) ∪ (small rows whose key no big row has).  The
+    Written as (big ⋈ small) ∪ (small rows whose key no big row has).  The
     second part only needs the distinct keys of ``big``, which are
     pre-aggregated map-side, so a key holding a third of the rows costs one
     partial-aggregate row per task.
     """
-    matched = skew_safe_join(big.select(key, *big_columns), small, [key], "inner", broadcast_rows)
+    matched = skew_safe_join(big.select(key, *big_columns), small, [key], "inner")
     big_keys = big.select(key).filter(F.col(key).isNotNull()).distinct()
     unmatched = small.join(big_keys, [key], "left_anti")
-    for c in big_columns:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(big.schema[c].dataType))
+    unmatched = unmatched.withColumns({c: F.lit(None).cast(big.schema[c].dataType) for c in big_columns})
     cols = small.columns + [c for c in big_columns if c not in small.columns]
     return matched.select(*cols).unionByName(unmatched.select(*cols))

@@ -15,7 +15,6 @@ from stratalink.functions import sqltext as q
 from stratalink.functions.keys import entity_key, id_key, name_key
 from stratalink.functions.numbers import decimal_ptbr, lenient_int
 from stratalink.functions.periods import file_quarter, file_year, period_index, quarter_of, year_of
-from stratalink.operators.joins import skew_safe_join
 from stratalink.plans.registry import latest_snapshot
 from stratalink.sinks.lake import Lake
 from stratalink.sinks.merge import merge_versioned
@@ -289,7 +288,7 @@ def segment_rollup(complaints: DataFrame, registry: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.sum(lenient_int(TOTAL)).alias("t"))
     )
     snap = latest_snapshot(registry).select("id_key", "segmento")
-    joined = skew_safe_join(pre, snap, ["id_key"], "inner")
+    joined = pre.join(snap, "id_key")
     return (
         joined.rollup("segmento", "year", "quarter")
         .agg(
@@ -343,7 +342,7 @@ def index_check(df: DataFrame, abs_tol: float = 0.005, rel_tol: float = 0.001) -
     reported = decimal_ptbr("_ndice")
     tr, tc = lenient_int(TOTAL), lenient_int(CLIENTS)
     checked = reported.isNotNull() & tr.isNotNull() & tc.isNotNull() & (tc > 0)
-    recomputed = tr / tc * F.lit(1_000_000.0)
+    recomputed = F.try_divide(tr.cast("double"), tc.cast("double")) * F.lit(1_000_000.0)
     mismatch = checked & (F.abs(reported - recomputed) > F.lit(abs_tol) + F.lit(rel_tol) * recomputed)
     return df.groupBy("data_file").agg(
         F.count(F.lit(1)).alias("rows"),

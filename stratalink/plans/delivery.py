@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stratalink.functions.keys import id_key, name_key
 from stratalink.operators.conform import conform, project_typed
-from stratalink.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_preserving_small
+from stratalink.operators.joins import left_join_preserving_small
 from stratalink.plans.presets import (
     BANKS,
     COMPLAINT_COLUMNS,
@@ -41,16 +41,15 @@ def link_banks(
     banks: DataFrame,
     reviews: DataFrame,
     complaints: DataFrame,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The 18-column delivery rows from the three trusted tables."""
     b = banks.select("cnpj", "nome", "segmento", name_key("nome").alias(NAME_KEY), id_key("cnpj").alias(ID_KEY))
     r = reviews.select(name_key("nome").alias(NAME_KEY), "match_percent", *SCORES).filter(
         F.col(NAME_KEY).isNotNull()
     )
-    rated = b.join(r, NAME_KEY, "left").drop(NAME_KEY)
+    rated = left_join_preserving_small(b, r, NAME_KEY, ["match_percent", *SCORES]).drop(NAME_KEY)
     c = complaints.select(id_key("cnpj_if").alias(ID_KEY), *COMPLAINT_COLUMNS)
-    linked = left_join_preserving_small(rated, c, ID_KEY, COMPLAINT_COLUMNS, broadcast_rows)
+    linked = left_join_preserving_small(rated, c, ID_KEY, COMPLAINT_COLUMNS)
     return project_typed(linked, DELIVERY_SCHEMA)
 
 
@@ -60,12 +59,11 @@ def deliver(
     reviews: DataFrame,
     complaints: DataFrame,
     lake: Lake,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Write ``delivery_bancos`` (replacing earlier data) and return it as
     written, so later consumers (database load, reports) reuse the stored rows
     instead of recomputing the joins."""
-    out = link_banks(banks, reviews, complaints, broadcast_rows)
+    out = link_banks(banks, reviews, complaints)
     name = write_table(spark, out, lake, lake.delivery_db, DELIVERY_TABLE)
     return spark.table(name)
 

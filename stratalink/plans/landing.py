@@ -40,15 +40,32 @@ def landing_table(family: str) -> str:
 
 def payload_keys(header_fields: Column) -> Column:
     """JSON keys from a header as written: quotes removed, a blank name becomes
-    ``Unnamed: N``, and a repeated name gets ``.1``, ``.2``, ... so every key
-    is unique."""
+    ``Unnamed: N``, and a repeated name gets the first of ``.1``, ``.2``, ... that
+    no other column has, so every key is unique."""
     names = blank_to_unnamed(F.transform(field_values(header_fields), lambda x: F.coalesce(x, F.lit(""))))
-    return F.transform(
-        names,
-        lambda k, i: F.when(
-            F.size(F.filter(F.slice(names, 1, i), lambda x: x == k)) > 0,
-            F.concat(k, F.lit("."), F.size(F.filter(F.slice(names, 1, i), lambda x: x == k)).cast("string")),
-        ).otherwise(k),
+    numbers = F.sequence(F.lit(1), F.size(names) + 1)
+
+    def add(done: Column, k: Column) -> Column:
+        free = F.filter(
+            F.transform(numbers, lambda n: F.concat(k, F.lit("."), n.cast("string"))),
+            lambda x: ~F.array_contains(names, x) & ~F.array_contains(done, x),
+        )
+        return F.array_append(done, F.when(F.array_contains(done, k), F.get(free, F.lit(0))).otherwise(k))
+
+    return F.aggregate(names, F.array().cast("array<string>"), add)
+
+
+def json_lines(parsed: DataFrame, families: Sequence[Family] = LANDING_FAMILIES) -> DataFrame:
+    """Every data line of parsed files as a JSON object keyed by its file's header:
+    target, data_file, line_no, raw_data.  A short line's missing fields are null."""
+    lines = data_lines(parsed.withColumn("keys", payload_keys(F.col("header_fields"))), families, carry=("keys",))
+    vals, keys = field_values(F.col("fields")), F.col("keys")
+    aligned = F.transform(keys, lambda k, i: F.get(vals, i))
+    return lines.select(
+        F.concat(F.lit("raw_"), F.col("family")).alias("target"),
+        F.col("path").alias("data_file"),
+        "line_no",
+        F.to_json(F.map_from_arrays(keys, aligned)).alias("raw_data"),
     )
 
 
@@ -68,18 +85,7 @@ def landed_rows(files: DataFrame, families: Sequence[Family] = LANDING_FAMILIES)
             "reason"
         ),
     )
-    good = parsed.join(skipped.select("path"), "path", "left_anti").withColumn("keys", payload_keys(F.col("header_fields")))
-    lines = data_lines(good, families, carry=("keys",))
-    vals = field_values(F.col("fields"))
-    aligned = F.transform(F.col("keys"), lambda k, i: F.get(vals, i))
-    keys = F.col("keys")
-    rows = lines.select(
-        F.concat(F.lit("raw_"), F.col("family")).alias("target"),
-        F.col("path").alias("data_file"),
-        "line_no",
-        F.to_json(F.map_from_arrays(keys, aligned)).alias("raw_data"),
-    )
-    return rows, skipped
+    return json_lines(parsed.join(skipped.select("path"), "path", "left_anti"), families), skipped
 
 
 def land_files(
@@ -152,20 +158,21 @@ def family_keys(routed: DataFrame) -> dict[str, list[str]]:
     return out
 
 
-def storage_names(keys: Sequence[str], spark: SparkSession) -> list[str]:
-    """Column names for storing payload keys: safe to store as Parquet columns
-    and unique ignoring case (keys that differ only in case stay apart)."""
-    if not keys:
-        return []
-    return spark.range(1).select(unique_names(F.array(*[F.lit(k) for k in keys])).alias("n")).first()["n"]
+def storage_names(keys: dict[str, list[str]], spark: SparkSession) -> dict[str, str]:
+    """Column name per payload key, the same for every family: safe to store as a
+    Parquet column and unique ignoring case (keys that differ only in case stay apart)."""
+    every = sorted({k for family in keys.values() for k in family})
+    if not every:
+        return {}
+    names = spark.range(1).select(unique_names(F.array(*[F.lit(k) for k in every])).alias("n")).first()["n"]
+    return dict(zip(every, names, strict=True))
 
 
-def wide_family(routed: DataFrame, family: str, keys: Sequence[str]) -> DataFrame:
+def wide_family(routed: DataFrame, family: str, keys: Sequence[str], names: dict[str, str]) -> DataFrame:
     """One family's payloads as a wide all-string table, one column per key
-    (stored under :func:`storage_names`)."""
-    names = storage_names(keys, routed.sparkSession)
+    (stored under its :func:`storage_names`)."""
     fam = routed.filter(F.col("family") == family)
-    return fam.select(*[F.col("payload").getItem(k).alias(n) for k, n in zip(keys, names)])
+    return fam.select(*[F.col("payload").getItem(k).alias(names[k]) for k in keys])
 
 
 def complete_rows(wide: DataFrame) -> DataFrame:
@@ -184,25 +191,20 @@ def expand_landed(
     rows kept per family."""
     routed = route_landed(landing, families)
     keys = family_keys(routed)
-    reports = []
+    names = storage_names(keys, spark)
     ensure_database(spark, lake.trusted_db, lake.layer_path(lake.trusted_db))
-    for fam in dict.fromkeys(f.name for f in families):
-        if fam not in keys:
-            continue
-        wide = wide_family(routed, fam, keys[fam])
-        write_table(spark, complete_rows(wide), lake, lake.trusted_db, f"expanded_{fam}")
-        present = F.forall(F.array(*[F.lit(k) for k in keys[fam]]), lambda k: F.col("payload")[k].isNotNull())
-        reports.append(
-            routed.filter(F.col("family") == fam).agg(
-                F.lit(fam).alias("family"),
-                F.lit(len(keys[fam])).cast("int").alias("keys"),
-                F.count(F.lit(1)).alias("rows_in"),
-                F.count(F.when(present, 1)).alias("rows_kept"),
-            )
-        )
-    if not reports:
-        return spark.createDataFrame([], "family string, keys int, rows_in bigint, rows_kept bigint")
-    return reduce(lambda a, b: a.unionByName(b), reports)
+    for fam in keys:
+        write_table(spark, complete_rows(wide_family(routed, fam, keys[fam], names)), lake, lake.trusted_db, f"expanded_{fam}")
+    # a row is complete when it has every key of its family with a value
+    wanted = F.lit(0)
+    for fam in keys:
+        wanted = F.when(F.col("family") == fam, len(keys[fam])).otherwise(wanted)
+    present = F.size(F.filter(F.map_values("payload"), lambda v: v.isNotNull()))
+    return routed.groupBy("family").agg(
+        F.max(wanted).cast("int").alias("keys"),
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count(F.when(present == wanted, 1)).alias("rows_kept"),
+    )
 
 
 def json_trusted_expand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,15 +245,17 @@ FROM k GROUP BY family, key
 # --- final dataset: join when keys allow, else stack --------------------------
 
 
-def join_or_stack(complaints: DataFrame, banks: DataFrame, ratings: DataFrame) -> tuple[DataFrame, str]:
+def join_or_stack(complaints: DataFrame, banks: DataFrame, ratings: DataFrame, names: dict[str, str] | None = None) -> tuple[DataFrame, str]:
     """Complaints enriched by left joins (``banco = nome`` with banks, then
     ``empresa = company`` with ratings; nulls equal) when complaints and banks
-    both have rows; otherwise the three stacked by column name.  Returns the
-    result and its branch: joined, complaints_only, stacked or none."""
+    both have rows; otherwise the three stacked by column name.  ``names`` gives the
+    columns' stored names where they differ.  Returns the result and its branch:
+    joined, complaints_only, stacked or none."""
+    at = lambda key: (names or {}).get(key, key)
     if not complaints.isEmpty() and not banks.isEmpty():
-        out, joined = join_if_possible(complaints, banks, "banco", "nome")
-        if "empresa" in out.columns:
-            out, j2 = join_if_possible(out, ratings, "empresa", "company")
+        out, joined = join_if_possible(complaints, banks, at("banco"), at("nome"))
+        if at("empresa") in out.columns:
+            out, j2 = join_if_possible(out, ratings, at("empresa"), at("company"))
             joined = joined or j2
         branch = "joined" if joined else "complaints_only"
     else:
@@ -268,13 +272,14 @@ def final_dataset(spark: SparkSession, landing: DataFrame, lake: Lake) -> DataFr
     columns."""
     routed = route_landed(landing)
     keys = family_keys(routed)
+    names = storage_names(keys, spark)
 
     def kept(fam: str) -> DataFrame:
         if fam not in keys:
             return spark.createDataFrame([], T.StructType([]))
-        return complete_rows(wide_family(routed, fam, keys[fam]))
+        return complete_rows(wide_family(routed, fam, keys[fam], names))
 
-    out, branch = join_or_stack(kept("reclamacoes"), kept("bancos"), kept("empregados"))
+    out, branch = join_or_stack(kept("reclamacoes"), kept("bancos"), kept("empregados"), names)
     if branch != "none":
         write_table(spark, out, lake, lake.delivery_db, "final_dataset")
     n_cols = len(out.columns)

@@ -63,12 +63,14 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     long = _union([_unpivot(n, df) for n, df in tables.items()])
     per_value = long.groupBy("table", "column", "value").agg(F.count(F.lit(1)).alias("n"))
     blank = F.col("value").isNotNull() & F.col("value").rlike(r"^\s*$")
-    return per_value.groupBy("table", "column").agg(
+    found = per_value.groupBy("table", "column").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("bigint").alias("blanks"),
         F.count("value").alias("distinct"),
     )
+    columns = long.sparkSession.createDataFrame([(n, c) for n, df in tables.items() for c in df.columns], "table string, column string")
+    return columns.join(found, ["table", "column"], "left").fillna(0)
 
 
 def column_null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from stratalink.functions import sqltext as q
 from stratalink.functions.keys import id_key, name_key
 from stratalink.functions.periods import listing_month
 from stratalink.functions.taxid import cnpj_check_valid, cnpj_digits14, cnpj_format
+from stratalink.sinks.lake import Lake, write_table
+from stratalink.sinks.merge import merge_versioned
 from stratalink.sources.tables import read_table
 
 
@@ -113,28 +115,26 @@ def registry_history(registry: DataFrame) -> DataFrame:
     return history_versions(monthly_states(registry))
 
 
-def merge_history(history: DataFrame, listing: DataFrame) -> DataFrame:
-    """Fold newly delivered listings into an existing history.
+def greatest_states(states: DataFrame) -> DataFrame:
+    """One state per tax id and month: the greatest, as within one listing."""
+    merged = states.groupBy("id_key", "month").agg(F.max(F.struct("name_key", "segmento")).alias("s"))
+    return merged.select("id_key", "month", "s.name_key", "s.segmento")
 
-    The history's versions are expanded back to their starting states, the new
-    months' states are added (a month already present is restated by the new
-    listing), and versions are recomputed per affected key only: keys without
-    new listings keep their rows unchanged.  The replaced current version is
-    closed at the month of the new version.
+
+def merge_listings(spark: SparkSession, lake: Lake, listing: DataFrame) -> DataFrame:
+    """Fold newly delivered listings into the stored history and return it.
+
+    The monthly states are what is stored and merged; versions follow from them.
+    Listings may therefore arrive in any order, and again: a late one splits the
+    version it falls into, and the version before it resumes where the next
+    listing says so.
     """
-    new_states = monthly_states(listing)
-    touched = new_states.select("id_key").distinct()
-    old = history.join(touched, "id_key", "left_semi").select(
-        "id_key", F.col("valid_from").alias("month"), "name_key", "segmento"
-    )
-    old = old.join(new_states.select("id_key", "month"), ["id_key", "month"], "left_anti")
-    recomputed = history_versions(old.unionByName(new_states))
-    kept = history.join(touched, "id_key", "left_anti")
-    return kept.unionByName(recomputed)
+    states = merge_versioned(spark, lake, lake.trusted_db, "registry_states", monthly_states(listing), greatest_states)
+    return spark.table(write_table(spark, history_versions(states), lake, lake.trusted_db, "registry_history"))
 
 
 def registry_history_scd2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry_history(_registry(spark, tables_dir))
+    return merge_listings(spark, Lake.scratch(spark, "history"), _registry(spark, tables_dir))
 
 
 REGISTRY_HISTORY_SCD2_SQL = f"""

@@ -18,7 +18,7 @@ from stratalink.operators.ids import add_load_timestamp, add_surrogate_id
 from stratalink.operators.link import derive_keys, join_normalized
 from stratalink.plans.delivery import link_banks
 from stratalink.plans.intake import source_files, stack_family
-from stratalink.plans.landing import family_keys, landed_rows, route_landed, wide_family
+from stratalink.plans.landing import family_keys, json_lines, route_landed, storage_names, wide_family
 from stratalink.plans.presets import BANKS, COMPLAINTS, LANDING_FAMILIES, RAW_FAMILIES, RAW_SCORE_COLUMNS, REVIEWS, SCORES
 from stratalink.sinks.lake import Lake, ensure_database, skip_empty, write_parquet, write_table
 from stratalink.sources.files import delimited_only, parsed_files
@@ -234,10 +234,11 @@ def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     null, repeats kept."""
     routed = route_landed(read_table(spark, tables_dir, "landing_rows"), LANDING_FAMILIES)
     keys = family_keys(routed)
+    names = storage_names(keys, spark)
     out = None
     for fam in ("reclamacoes", "bancos", "empregados"):
         if fam in keys:
-            w = wide_family(routed, fam, keys[fam])
+            w = wide_family(routed, fam, keys[fam], names)
             out = w if out is None else out.unionByName(w, allowMissingColumns=True)
     return out if out is not None else spark.createDataFrame([], "x string")
 
@@ -312,7 +313,7 @@ SELECT ano, {q.lenient_int('ano')} AS ano_int, {TOTAL} AS total_text, {q.lenient
 def row_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data line of the delivered files as a JSON object keyed by its
     file's header, nulls kept."""
-    rows, _ = landed_rows(source_files(spark, tables_dir), LANDING_FAMILIES)
+    rows = json_lines(parsed_files(source_files(spark, tables_dir), LANDING_FAMILIES), LANDING_FAMILIES)
     return rows.select("data_file", "line_no", "raw_data")
 
 
@@ -321,4 +322,5 @@ def json_to_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     key seen."""
     routed = route_landed(read_table(spark, tables_dir, "landing_rows"), LANDING_FAMILIES)
     keys = family_keys(routed)
-    return wide_family(routed, "bancos", keys.get("bancos", []))
+    names = storage_names(keys, spark)
+    return wide_family(routed, "bancos", keys.get("bancos", []), names)

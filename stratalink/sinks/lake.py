@@ -20,8 +20,9 @@ from stratalink.functions.columns import quoted
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    Outside a cluster (tests, a laptop) the setting may be unset; only then a
-    fresh local folder is created and registered as the checkpoint folder.
+    In local mode (tests, a laptop) the setting may be unset; only then a fresh
+    local folder is created and registered as the checkpoint folder.  On a
+    cluster, where executors could not see such a folder, that is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if d:
@@ -29,6 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.sparkContext.getCheckpointDir()
     if d:
         return d.rstrip("/")
+    if not (spark.conf.get("spark.master", "") or "").startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     d = tempfile.mkdtemp(prefix="stratalink-")
     spark.sparkContext.setCheckpointDir(d)
     return d

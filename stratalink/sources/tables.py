@@ -42,8 +42,10 @@ def read_with_fallback(spark: SparkSession, db: str, table: str, path: str) -> D
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path``; an absent path gives an empty table."""
+    """Read Parquet at ``path``; an absent path gives an empty table, any other failure raises."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from stratalink.plans.delivery import BANK_DELIVERY_SQL, bank_delivery_job, link_banks
 from stratalink.plans.presets import BANKS, COMPLAINTS, DELIVERY_COLUMNS, REVIEWS
 from stratalink.operators.conform import conform
+from stratalink.operators.joins import skew_safe_join
 
 from oracle import assert_same_rows
 
@@ -36,28 +37,11 @@ def test_fanout_and_unmatched(spark):
     assert counts == {"Banco A - Prudencial": 6, "Banco B": 1, None: 1}
 
 
-def test_broadcast_and_salted_paths_agree(spark, sf01):
-    from stratalink.sources.tables import read_table
-
-    banks = conform(read_table(spark, sf01, "bank_registry"), BANKS)
-    reviews = conform(read_table(spark, sf01, "employer_ratings"), REVIEWS)
-    complaints = conform(read_table(spark, sf01, "complaint_reports"), COMPLAINTS)
-    a = link_banks(banks, reviews, complaints)
-    b = link_banks(banks, reviews, complaints, broadcast_rows=10)
-    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-    assert a.count() == b.count()
-
-
-def test_byte_bound_blocks_broadcast(spark):
-    from stratalink.operators.joins import fits_broadcast, skew_safe_join
-
-    small = spark.createDataFrame([("a", "x" * 100, [1, 2]), ("b", None, None)], "k string, v string, a array<int>")
-    assert fits_broadcast(small, 2, 1000)
-    assert not fits_broadcast(small, 1, 1000)
-    assert not fits_broadcast(small, 2, 100)
+def test_hot_keys_are_split_without_changing_the_join(spark):
+    small = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", None)], "k string, v string")
     # one key holds most rows of the big side
     big = spark.createDataFrame([("a", i) for i in range(300)] + [("b", 1), (None, 2), ("c", 3)], "k string, i int")
-    wide = skew_safe_join(big, small, ["k"], "left")
-    salted = skew_safe_join(big, small, ["k"], "left", broadcast_bytes=10, salt_buckets=4)
-    assert wide.count() == salted.count() == 303
-    assert wide.exceptAll(salted).isEmpty() and salted.exceptAll(wide).isEmpty()
+    for how in ("inner", "left"):
+        salted, plain = skew_safe_join(big, small, ["k"], how, salt_buckets=4), big.join(small, "k", how)
+        assert salted.count() == plain.count()
+        assert salted.exceptAll(plain).isEmpty()

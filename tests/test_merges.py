@@ -16,8 +16,22 @@ def test_history_merge_equals_full_history(spark, odd):
     month = listing_month("data_file")
     early = reg.filter(month < F.lit("2023-01-01").cast("date"))
     late = reg.filter(~(month < F.lit("2023-01-01").cast("date")) | month.isNull())
-    merged = registry.merge_history(registry.registry_history(early), late)
-    assert _same(merged, registry.registry_history(reg))
+    whole = registry.registry_history(reg)
+    for first, second in ((early, late), (late, early)):
+        lake = Lake.scratch(spark, "history")
+        registry.merge_listings(spark, lake, first)
+        assert _same(registry.merge_listings(spark, lake, second), whole)
+
+
+def test_late_listing_splits_a_version(spark):
+    rows = lambda *months: spark.createDataFrame(
+        [("11111111", name, "S1", f"Bancos/Enquadramento_2024_{m}.tsv") for m, name in months],
+        "cnpj string, nome string, segmento string, data_file string",
+    )
+    lake = Lake.scratch(spark, "late")
+    registry.merge_listings(spark, lake, rows(("01", "A"), ("03", "A")))
+    merged = registry.merge_listings(spark, lake, rows(("02", "B")))
+    assert [r.name_key for r in merged.orderBy("valid_from").collect()] == ["A", "B", "A"]
 
 
 def test_latest_figures_merge(spark, odd):
