@@ -31,7 +31,7 @@ from stratalink.plans.presets import (
     SCORES,
 )
 from stratalink.sinks.lake import Lake, write_table
-from stratalink.sources.tables import read_table
+from stratalink.sources.tables import read_with_fallback, table_path
 
 NAME_KEY = "__name_key"
 ID_KEY = "__id_key"
@@ -68,12 +68,14 @@ def deliver(
     return spark.table(name)
 
 
-def bank_delivery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivery from the raw registry, ratings and complaint tables in
-    ``tables_dir``: conform each to its trusted contract, link, write."""
-    banks = conform(read_table(spark, tables_dir, "bank_registry"), BANKS)
-    reviews = conform(read_table(spark, tables_dir, "employer_ratings"), REVIEWS)
-    complaints = conform(read_table(spark, tables_dir, "complaint_reports"), COMPLAINTS)
+def bank_delivery_job(spark: SparkSession, tables_dir: str, db: str = "raw") -> DataFrame:
+    """Delivery from the raw registry, ratings and complaint tables: conform each to
+    its trusted contract, link, write.  A table registered in database ``db`` is read
+    by name, any other from its path in ``tables_dir``."""
+    read = lambda name: read_with_fallback(spark, db, name, table_path(tables_dir, name))
+    banks = conform(read("bank_registry"), BANKS)
+    reviews = conform(read("employer_ratings"), REVIEWS)
+    complaints = conform(read("complaint_reports"), COMPLAINTS)
     return deliver(spark, banks, reviews, complaints, Lake.scratch(spark, "delivery"))
 
 

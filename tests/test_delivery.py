@@ -4,6 +4,7 @@ from stratalink.plans.delivery import BANK_DELIVERY_SQL, bank_delivery_job, link
 from stratalink.plans.presets import BANKS, COMPLAINTS, DELIVERY_COLUMNS, REVIEWS
 from stratalink.operators.conform import conform
 from stratalink.operators.joins import skew_safe_join
+from stratalink.sinks.lake import Lake, write_table
 
 from oracle import assert_same_rows
 
@@ -45,3 +46,10 @@ def test_hot_keys_are_split_without_changing_the_join(spark):
         salted, plain = skew_safe_join(big, small, ["k"], how, salt_buckets=4), big.join(small, "k", how)
         assert salted.count() == plain.count()
         assert salted.exceptAll(plain).isEmpty()
+
+
+def test_registered_tables_are_read_by_name(spark, odd):
+    lake = Lake.scratch(spark, "named")
+    one = spark.createDataFrame([("1", "ONLY BANK", "S1", "f")], "cnpj string, nome string, segmento string, data_file string")
+    write_table(spark, one, lake, lake.raw_db, "bank_registry")
+    assert {r.nome for r in bank_delivery_job(spark, odd, lake.raw_db).select("nome").collect()} == {"ONLY BANK"}
