@@ -20,7 +20,7 @@ from stratalink.operators.ids import dense_ids
 from stratalink.operators.link import join_if_possible
 from stratalink.plans.presets import LANDING_FAMILIES
 from stratalink.sinks.lake import Lake, ensure_database, materialize, write_table
-from stratalink.sources.files import Family, assign_family, data_lines, field_values, file_line_stats, parsed_files
+from stratalink.sources.files import Family, assign_family, data_lines, field_values, parsed_files
 from stratalink.sources.tables import read_table
 
 LANDING_SCHEMA = T.StructType(
@@ -57,15 +57,18 @@ def payload_keys(header_fields: Column) -> Column:
 
 def json_lines(parsed: DataFrame, families: Sequence[Family] = LANDING_FAMILIES) -> DataFrame:
     """Every data line of parsed files as a JSON object keyed by its file's header:
-    target, data_file, line_no, raw_data.  A short line's missing fields are null."""
+    family, target, data_file, line_no, raw_data and whether the line has as many
+    fields as the header (``whole``).  A short line's missing fields are null."""
     lines = data_lines(parsed.withColumn("keys", payload_keys(F.col("header_fields"))), families, carry=("keys",))
     vals, keys = field_values(F.col("fields")), F.col("keys")
     aligned = F.transform(keys, lambda k, i: F.get(vals, i))
     return lines.select(
+        "family",
         F.concat(F.lit("raw_"), F.col("family")).alias("target"),
         F.col("path").alias("data_file"),
         "line_no",
         F.to_json(F.map_from_arrays(keys, aligned)).alias("raw_data"),
+        (F.size("fields") == F.size(keys)).alias("whole"),
     )
 
 
@@ -74,18 +77,17 @@ def landed_rows(files: DataFrame, families: Sequence[Family] = LANDING_FAMILIES)
 
     Returns (rows: target, data_file, line_no, raw_data) and (skipped: path,
     family, reason).  A file with any non-empty data line whose field count
-    differs from its header's lands nothing.
+    differs from its header's lands nothing.  Files are parsed once: both results
+    read the written lines.
     """
-    parsed = parsed_files(files, families)
-    stats = file_line_stats(parsed, families)
-    skipped = stats.filter(F.col("bad_lines") > 0).select(
-        "path",
+    lines = materialize(json_lines(parsed_files(files, families), families), "landing-lines")
+    bad = lines.filter(~F.col("whole")).groupBy("data_file", "family").agg(F.count(F.lit(1)).cast("string").alias("n"))
+    skipped = bad.select(
+        F.col("data_file").alias("path"),
         "family",
-        F.concat(F.col("bad_lines").cast("string"), F.lit(" line(s) with a field count other than the header's")).alias(
-            "reason"
-        ),
+        F.concat("n", F.lit(" line(s) with a field count other than the header's")).alias("reason"),
     )
-    return json_lines(parsed.join(skipped.select("path"), "path", "left_anti"), families), skipped
+    return lines.join(bad.select("data_file"), "data_file", "left_anti").select("target", "data_file", "line_no", "raw_data"), skipped
 
 
 def land_files(
@@ -97,7 +99,6 @@ def land_files(
     A rerun appends again: nothing is de-duplicated."""
     ensure_database(spark, lake.raw_db, lake.layer_path(lake.raw_db))
     rows, skipped = landed_rows(files, families)
-    rows = materialize(rows, "landing-rows")
     write_table(spark, skipped, lake, lake.raw_db, "landing_skipped_files", mode="append")
     loaded_at = spark.range(1).select(F.localtimestamp().alias("t")).first()["t"]
     for fam in dict.fromkeys(f.name for f in families):
@@ -106,7 +107,7 @@ def land_files(
         start = 1
         if spark.catalog.tableExists(f"{lake.raw_db}.{table}"):
             start = (spark.table(f"`{lake.raw_db}`.`{table}`").select(F.max("id")).first()[0] or 0) + 1
-        numbered = dense_ids(fam_rows, [F.col("data_file"), F.col("line_no")], "id", start)
+        numbered = dense_ids(fam_rows, [], "id", start)
         out = numbered.select(
             "id", "data_file", "raw_data", F.lit(loaded_at).cast("timestamp_ntz").alias("created_at")
         )
