@@ -15,9 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratalink.functions.columns import quoted
 from stratalink.functions.headers import is_dropped_name, safe_header
 from stratalink.plans.presets import RATINGS_MAIN_HEADER, RAW_FAMILIES, RAW_TABLES
-from stratalink.sinks.lake import Lake, write_table
+from stratalink.sinks.lake import Lake, materialize, write_table
 from stratalink.sources.files import (
     Family,
     assign_family,
@@ -92,7 +93,7 @@ def load_with_quarantine(
 ) -> DataFrame:
     """Write quarantined paths and bad line counts to a side table, load the
     other files into the raw tables, and return the per-file report."""
-    report = quarantine_report(files, families)
+    report = materialize(quarantine_report(files, families), "quarantine-report")
     bad = report.filter(F.col("status") == "quarantined").select("path", "family", "bad_lines")
     write_table(spark, bad, lake, lake.raw_db, "quarantined_files")
     good = files.join(bad.select("path"), "path", "left_anti")
@@ -101,9 +102,7 @@ def load_with_quarantine(
 
 
 def bad_file_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake = Lake.scratch(spark, "quarantine")
-    load_with_quarantine(spark, source_files(spark, tables_dir), lake)
-    return quarantine_report(source_files(spark, tables_dir))
+    return load_with_quarantine(spark, source_files(spark, tables_dir), Lake.scratch(spark, "quarantine"))
 
 
 def safe_headers(files: DataFrame, families: Sequence[Family] = RAW_FAMILIES) -> DataFrame:
@@ -231,9 +230,9 @@ def infer_types(df: DataFrame) -> DataFrame:
     for c in df.columns:
         v = F.col(f"`{c}`")
         non_empty = v.isNotNull() & (v != "")
-        is_int = v.rlike(r"^[+-]?[0-9]+$")
+        is_int = v.rlike(r"^[+-]?[0-9]+\z")
         fits = is_int & v.try_cast("long").between(-(2**31), 2**31 - 1) & (F.length(F.regexp_replace(v, "^[+-]?0*", "")) <= 10)
-        is_num = v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
+        is_num = v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
         aggs += [
             F.count(F.when(non_empty, 1)).alias(f"{c}#n"),
             F.count(F.when(non_empty & is_int, 1)).alias(f"{c}#i"),
@@ -257,14 +256,29 @@ def infer_types(df: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def typed_scan(files: DataFrame, family: str = "reclamacoes", families: Sequence[Family] = RAW_FAMILIES) -> DataFrame:
+def with_inferred_types(df: DataFrame) -> DataFrame:
+    """An all-string table with every column cast to the type that all its values
+    allow (:func:`infer_types`); empty values of number columns become null.
+    Only the list of types, one per column, reaches the driver."""
+    types = {r["column"]: r["type"] for r in infer_types(df).collect()}
+    return df.select(*[quoted(c) if types[c] == "string" else quoted(c).try_cast(types[c]).alias(c) for c in df.columns])
+
+
+def stacked_family(files: DataFrame, family: str, families: Sequence[Family] = RAW_FAMILIES) -> DataFrame:
+    """One family's delivered files as an all-string table stacked by column name."""
     parsed = parsed_files(files, families).filter(F.col("family") == family)
-    stacked, _ = stack_family(parsed, families)
-    return infer_types(stacked)
+    return stack_family(parsed, families)[0]
 
 
 def typed_raw_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed_scan(source_files(spark, tables_dir))
+    """The type of every column of the complaint files."""
+    return infer_types(stacked_family(source_files(spark, tables_dir), "reclamacoes"))
+
+
+def typed_complaint_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the complaint files under their inferred types.  The stacked
+    lines are written once, so that files are not parsed again for the second pass."""
+    return with_inferred_types(materialize(stacked_family(source_files(spark, tables_dir), "reclamacoes"), "complaint-lines"))
 
 
 # --- raw layer ---------------------------------------------------------------

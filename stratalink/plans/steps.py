@@ -247,8 +247,7 @@ def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_decimal_ptbr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seven rating scores and the complaint index parsed as Brazilian
-    decimals, next to their text."""
+    """The seven rating scores parsed as Brazilian decimals, next to their text."""
     rat = read_table(spark, tables_dir, "employer_ratings")
     return rat.select(
         *[F.col(RAW_SCORE_COLUMNS[s]).alias(f"{s}_text") for s in SCORES],

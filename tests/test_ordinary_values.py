@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratalink.functions.numbers import count_ptbr, decimal_ptbr, lenient_int
 from stratalink.functions.periods import listing_month
 from stratalink.functions.taxid import cnpj_format
-from stratalink.plans import complaints, landing, profiles, ratings
+from stratalink.plans import complaints, intake, landing, profiles, ratings
 from stratalink.sinks.lake import Lake
 from stratalink.sinks.merge import read_current, write_batch
 
@@ -67,3 +67,27 @@ def test_batches_are_replaced_not_repeated(spark, tmp_path):
     (tmp_path / "t" / "batch=1" / "part-broken.parquet").write_text("made-up broken file")
     with pytest.raises(Exception):
         current()
+
+
+def test_inferred_types_are_applied(spark):
+    text = spark.createDataFrame([("007", "1.5", "x", "3000000000", None), ("", "2", "1", "1", ""), (None, None, "12\n", "2", None)], "`a.b` string, d string, s string, l string, none string")
+    got = intake.with_inferred_types(text)
+    assert [kind for _, kind in got.dtypes] == ["int", "double", "string", "bigint", "string"]
+    assert [tuple(r) for r in got.collect()] == [(7, 1.5, "x", 3_000_000_000, None), (None, 2.0, "1", 1, ""), (None, None, "12\n", 2, None)]
+
+
+def test_a_misspelt_name_finds_its_bank(spark):
+    registry = spark.createDataFrame([("1", "BANCO BRADESCO SA"), ("2", "BANCO ITAU SA"), ("3", None), ("4", "BANCO SA")], "cnpj string, nome string")
+    # made-up misspellings: a letter changed, missing, added, swapped; and a name that no bank has
+    names = ["Banco Bradesko", "BRADESO", "ITTAU", "IATU", "CARAVELA", None]
+    rated = spark.createDataFrame([(n, None) for n in names], "nome string, match_percent string")
+    best = {r.nome: r.best_name_key for r in ratings.recompute_match_percent(registry, rated).collect()}
+    assert best == dict(zip(names, ["BANCO BRADESCO SA"] * 2 + ["BANCO ITAU SA"] * 2 + [None] * 2))
+
+
+def test_names_one_letter_apart_against_all_pairs(spark):
+    words = [a + b + c for a in "AB" for b in "ABC" for c in ("", "A", "BC")]
+    names = spark.createDataFrame([(w, [w]) for w in words], "k string, tokens array<string>")
+    found = {(r.lk, r.rk) for r in ratings.misspelt_names(names, names).collect()}
+    shorter = lambda w: {w} | {w[:i] + w[i + 1 :] for i in range(len(w))}
+    assert found == {(a, b) for a in words for b in words if shorter(a) & shorter(b)}
