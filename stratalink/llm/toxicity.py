@@ -151,10 +151,6 @@ def score_texts(model: ToxicWords, column: pa.Array) -> list:
             at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
             weight = np.maximum(weight, np.where(model.words[at] == hashes, model.scores[at], 0.0))
         hits = np.flatnonzero(weight)
-        # a word repeated on end is noise, not a passage: it counts once
-        whole = words.hashes()[hits]
-        again = np.flatnonzero((whole[1:] == whole[:-1]) & (np.diff(np.searchsorted(words.first, hits, side="right")) == 0)) + 1
-        hits = np.delete(hits, again)
         text = np.searchsorted(words.first, hits, side="right") - 1
         cuts = np.flatnonzero(np.diff(text, prepend=-1, append=n))
         for lo, hi in zip(cuts[:-1], cuts[1:]):

@@ -38,6 +38,15 @@ def test_segments_are_the_best_ones():
             assert score == pytest.approx(sum(full[first : last + 1]))
 
 
+def test_every_insult_counts():
+    """One insult spread over several sentences weighs more than a single one."""
+    model = toxicity.ToxicWords(np.sort(Words(pa.array(["blockhead"]), toxicity.ALPHA).hashes()), np.array([3.0]), 0.05, 1.0, 0.01, 0.1)
+    rest = "and then they walked home along the river"
+    once, often = f"You blockhead {rest}. " + f"You there {rest}. " * 5, f"You blockhead {rest}. " * 6
+    score, predicted, *_ = toxicity.score_texts(model, pa.array([once, often]))
+    assert score[0] < 0.7 <= score[1] and predicted.tolist() == [0, 1]
+
+
 def test_merging_follows_the_ranks():
     letters = token_counts.byte_letters()
     merges = object.__new__(token_counts.Merges)
