@@ -26,12 +26,14 @@ from stratalink.llm.frames import add_columns, table
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
-#: Every value but an address with @ starts with a digit, a plus sign or, if hexadecimal, with a-f.
+#: Every value but an address with @ starts with a digit, a plus sign, a bracket or, if hexadecimal, with a-f.
 VALUES = re.compile(
-    r"(?=[0-9+A-Fa-f])(?:"
+    r"(?=[0-9+(A-Fa-f])(?:"
     r"(?<![0-9.])(?P<address>(?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.?[0-9])"
-    r"|(?<![\w-])(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w-])"
+    r"|(?<![\w-])(?P<date>[0-9]{4}(?P<ymd>[./-])[0-9]{1,2}(?P=ymd)[0-9]{1,2}|[0-9]{1,2}(?P<dmy>[./-])[0-9]{1,2}(?P=dmy)[0-9]{4})(?:(?=T[0-9]{2})|(?![\w-]))"
     r"|(?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4})(?![0-9])"
+    r"|(?<![\w+.-])(?P<national>(?:1[ .-]?)?(?:\([2-9][0-9]{2}\)[ .-]?[2-9][0-9]{2}[ .-]?|[2-9][0-9]{2}(?P<part>[ .-])[2-9][0-9]{2}(?P=part))[0-9]{4}"
+    r"|\([0-9]{2}\)[ .-]?[0-9]{4,5}[ .-]?[0-9]{4}|\(0[0-9]{1,4}\)[ .-]?[0-9]{3,5}[ .-]?[0-9]{3,4})(?![\w-]|\.[0-9])"
     r"|(?<![0-9A-Za-z])(?P<secret>(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{32,128}|(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{32,128})(?![0-9A-Za-z])"
     r"|(?<![0-9])(?P<number>[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{4}(?P<gap>[ -])[0-9]{4}(?P=gap)[0-9]{4}(?P=gap)[0-9]{4}|[0-9]{13,19})(?![0-9])"
     r")"
@@ -95,13 +97,17 @@ def address(text: str, key: bytes) -> str | None:
 
 def date(text: str, key: bytes) -> str | None:
     """A valid date from 1900 to 2099; day and month are told apart where only one reading is valid."""
-    for form in ("%Y-%m-%d", f"%d{text[2]}%m{text[2]}%Y", f"%m{text[2]}%d{text[2]}%Y"):
+    gap = re.search(r"\D", text)[0]
+    parts = text.split(gap)
+    width = min(map(len, parts))
+    for order in (("year", "month", "day"),) if len(parts[0]) == 4 else (("day", "month", "year"), ("month", "day", "year")):
         try:
-            day = datetime.datetime.strptime(text, form).toordinal()
+            day = datetime.date(**dict(zip(order, map(int, parts), strict=True))).toordinal()
         except ValueError:
             continue
         if FIRST_DAY <= day <= LAST_DAY:
-            return datetime.date.fromordinal(FIRST_DAY + moved(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")).strftime(form)
+            new = datetime.date.fromordinal(FIRST_DAY + moved(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
+            return gap.join(f"{getattr(new, part):0{width}d}" for part in order)
     return None
 
 
@@ -133,12 +139,21 @@ def phone(text: str, key: bytes) -> str | None:
     return text[:start] + "".join(next(new) if c.isdigit() else c for c in text[start:])
 
 
+def national(text: str, key: bytes) -> str:
+    """A number without its country's code.  Three, three and four digits are a North
+    American one, with the same pseudonym as after +1."""
+    american = re.fullmatch(r"(1?)\D*([0-9]{3})\D*([0-9]{3})\D*([0-9]{4})", text)
+    digits = "".join(american.groups()[1:]) if american else re.sub(r"\D", "", text)
+    new = iter((american[1] if american else "") + respelt(digits, key, "phone +1" if american else "phone"))
+    return "".join(next(new) if c.isdigit() else c for c in text)
+
+
 def secret(text: str, key: bytes) -> str | None:
     value = moved(int(text, 16), 16 ** len(text), key, "secret")
     return f"{value:0{len(text)}{'X' if text.isupper() else 'x'}}"
 
 
-KINDS: dict[str, Callable[[str, bytes], str | None]] = {"address": address, "date": date, "phone": phone, "secret": secret, "number": number}
+KINDS: dict[str, Callable[[str, bytes], str | None]] = {"address": address, "date": date, "phone": phone, "national": national, "secret": secret, "number": number}
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:

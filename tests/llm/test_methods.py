@@ -137,6 +137,36 @@ def test_pseudonyms_keep_the_format():
     assert pseudonyms.luhn(new[0]) == 0 and pseudonyms.pseudonymise("x " + text, b"test key")[0].split()[1:] == new
 
 
+@pytest.mark.parametrize(
+    "value, near_miss",
+    [  # made-up dates and phone numbers, each beside a text that is none
+        ("3/5/1990", "31/2/1990"),
+        ("03-05-1990", "03-05-19901"),
+        ("1990/05/03", "1990/05-03"),
+        ("1990-05-03T10:00", "1990-05-03x"),
+        ("(415) 555-0100", "(415) 555-010"),
+        ("415-555-0100", "415-155-0100"),
+        ("1 415 555 0100", "415 555 01000"),
+        ("(11) 98765-4321", "(11) 987-993"),
+        ("(020) 7946 0958", "(1990) 100-110"),
+    ],
+)
+def test_spellings_of_dates_and_phone_numbers(value, near_miss):
+    new, count = pseudonyms.pseudonymise(f"on {value}, or", b"test key")
+    assert count == 1 and value not in new and [c for c in new if not c.isdigit()] == [c for c in f"on {value}, or" if not c.isdigit()]
+    assert pseudonyms.pseudonymise(f"on {near_miss}, or", b"test key") == (f"on {near_miss}, or", 0)
+
+
+def test_spellings_of_one_value_stay_linked():
+    def hidden(text):
+        return pseudonyms.pseudonymise(text, b"test key")[0]
+
+    days = [hidden(d) for d in ("1990-05-03", "1990/5/3", "03-05-1990", "3/5/1990")]  # made-up dates
+    assert len({tuple(sorted(map(int, d.replace("/", "-").split("-")))) for d in days}) == 1
+    phones = [hidden(p) for p in ("+1 415 555 0100", "(415) 555-0100", "1-415-555-0100", "415.555.0100")]  # made-up numbers
+    assert len({"".join(c for c in p if c.isdigit())[-10:] for p in phones}) == 1
+
+
 def test_languages_on_held_out_text(spark):
     speak = lambda parts, seed: " ".join("".join(random.Random(seed * 99 + i).choices(parts, k=3)) for i in range(30))
     tongues = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "er"]}
