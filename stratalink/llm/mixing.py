@@ -13,15 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalink.llm.frames import add_columns, in_share, quoted, table, without
+from stratalink.llm.frames import add_columns, quoted, table, without
 from stratalink.llm.texts import ALPHA, Words
+from stratalink.sinks.lake import materialize
 
 TOPICS = 8
 WIDTH = 512
-TOPIC_SAMPLE = 4_000
 CATEGORIES = 500
 OTHER = "(other)"
 MARGINS = ["mix_source", "mix_lang", "topic"]
@@ -47,21 +51,20 @@ def scaled(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 
 
 def learn_topics(docs: DataFrame, topics: int = TOPICS) -> Topics:
-    """Spherical k-means on the hashed words of a bounded, hash-chosen sample of texts."""
-    texts = docs.filter("text is not null").select("text")
-    share = min(1.0, TOPIC_SAMPLE / max(1, texts.count()))
-    sample = add_columns(texts.filter(in_share("text", share)), "profile binary", lambda column: [[row.tobytes() for row in profiles(column)[1]]], keep=[])
-    counts = np.frombuffer(b"".join(sorted(sample.distinct().toPandas()["profile"].map(bytes))), np.float32).reshape(-1, WIDTH)
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.01)
-    rows = scaled(counts, rarity)
-    if len(rows) == 0:
-        return Topics(np.zeros((1, WIDTH), np.float32), rarity)
-    centres = rows[np.random.default_rng(3).choice(len(rows), min(topics, len(rows)), replace=False)]
-    for _ in range(15):
-        nearest = (rows @ centres.T).argmax(axis=1)
-        sums = np.stack([rows[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return Topics(centres.astype(np.float32), rarity)
+    """Spherical k-means on the hashed words of all texts."""
+
+    def compute(column: pa.Array) -> list:
+        sizes, counts = profiles(column)
+        return [sizes, pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * WIDTH, np.sqrt(counts).ravel())]
+
+    texts = materialize(add_columns(docs.select("text"), "n_words bigint, profile array<float>", compute, keep=[]).filter("n_words > 0").select("profile"), "profiles")
+    if texts.isEmpty():
+        return Topics(np.zeros((1, WIDTH), np.float32), np.ones(WIDTH, np.float32))
+    vectors = texts.select(array_to_vector("profile").alias("counts"))
+    rarity = IDF(inputCol="counts").fit(vectors).idf.toArray() + 0.01
+    rows = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="features").transform(vectors).select("features")
+    centres = np.array(KMeans(k=topics, distanceMeasure="cosine", maxIter=15, seed=3).fit(rows).clusterCenters())
+    return Topics((centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)).astype(np.float32), rarity.astype(np.float32))
 
 
 def add_topic(docs: DataFrame, model: Topics, keep: list[str] | None = None) -> DataFrame:

@@ -181,3 +181,10 @@ def test_raking_meets_the_margins():
     chance = mixing.rake(cells, {"a": {"x": 0.5, "y": 0.5}, "b": {"p": 0.5, "q": 0.5}}, 0.3)
     kept = chance * cells["tokens"]
     assert kept.groupby(cells["a"]).sum().tolist() == pytest.approx([150, 150]) and kept.groupby(cells["b"]).sum().tolist() == pytest.approx([150, 150])
+
+
+def test_topics_learn_from_all_texts(spark):
+    texts = [f"{made_up(i, 3).translate(str.maketrans('w0123456789', 'wabcdefghij'))} {'rare' * (i % 3000 == 7)}" for i in range(9000)]
+    model = mixing.learn_topics(spark.createDataFrame([(t,) for t in texts], "text string"))
+    seen = (mixing.profiles(pa.array(texts))[1] > 0).sum(axis=0)
+    assert model.rarity == pytest.approx(np.log((1 + len(texts)) / (1 + seen)) + 0.01, rel=1e-5)
