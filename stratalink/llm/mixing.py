@@ -2,8 +2,9 @@
 
 Iterative proportional fitting rakes the token counts of the cells source x
 language x topic until every margin has its target share, and each document is
-then sampled with its cell's probability.  Only the cell totals reach the
-driver; their number is bounded by the categories kept apart.
+then sampled with its cell's probability.  Every source and language is a
+category of its own.  Up to ``CELLS`` cell totals are raked on the driver, more of
+them by the same steps as a DataFrame.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from stratalink.sinks.lake import materialize
 
 TOPICS = 8
 WIDTH = 512
-CATEGORIES = 500
+CELLS = 200_000
+POWER = 0.7
 OTHER = "(other)"
 MARGINS = ["mix_source", "mix_lang", "topic"]
 
@@ -77,14 +79,11 @@ def add_topic(docs: DataFrame, model: Topics, keep: list[str] | None = None) ->
     return add_columns(docs, "n_tokens bigint, topic int", compute, keep=keep)
 
 
-def category(docs: DataFrame, column: str, most: int = CATEGORIES) -> Column:
-    """The column's value, or ``(other)`` if null or not among the ``most`` frequent values."""
-    values = docs.filter(quoted(column).isNotNull()).groupBy(quoted(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    top = [r[0] for r in values.orderBy(F.desc("n"), "value").limit(most).collect()]
-    return F.when(quoted(column).isin(top), quoted(column)).otherwise(OTHER) if top else F.lit(OTHER)
+def category(column: str) -> Column:
+    return F.coalesce(quoted(column).cast("string"), F.lit(OTHER))
 
 
-def tempered(cells: pd.DataFrame, margin: str, power: float = 0.7) -> dict:
+def tempered(cells: pd.DataFrame, margin: str, power: float = POWER) -> dict:
     """Target shares between the present ones (power 1) and equal ones (power 0)."""
     totals = cells.groupby(margin)["tokens"].sum()
     shares = totals[totals > 0] ** power
@@ -114,11 +113,38 @@ def rake(cells: pd.DataFrame, targets: dict[str, dict], share: float, rounds: in
     return probability
 
 
+def rake_table(cells: DataFrame, targets: dict[str, dict] | None, share: float, rounds: int = 500, within: float = 1e-6) -> DataFrame:
+    """``rake`` for any number of cells: ``cells`` with their ``probability``.  Without
+    ``targets``, every margin is tempered."""
+    total = cells.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    raked = cells.withColumn("probability", F.lit(float(share)))
+    margins = MARGINS if targets is None else list(targets)
+    for margin in margins:
+        if targets is None:
+            goals = cells.groupBy(margin).agg(F.pow(F.sum("tokens").cast("double"), F.lit(POWER)).alias("part"))
+            whole = goals.agg(F.sum("part")).first()[0] or 1.0
+        else:
+            kind = cells.schema[margin].dataType.simpleString()
+            goals, whole = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in targets[margin].items()], f"{margin} {kind}, part double"), 1.0
+        goals = goals.select(margin, (F.col("part") / whole * share * total).alias(f"goal {margin}"))
+        raked = raked.join(goals, margin, "left").fillna(0.0, [f"goal {margin}"])
+    for _ in range(rounds if margins else 0):
+        raked = raked.withColumn("before", F.col("probability"))
+        for margin in margins:
+            now = raked.groupBy(margin).agg(F.sum(F.col("probability") * F.col("tokens")).alias("now"))
+            scale = F.when(F.col("now") > 0, F.col(f"goal {margin}") / F.col("now")).otherwise(1.0)
+            raked = raked.join(now, margin).withColumn("probability", F.least(F.lit(1.0), F.col("probability") * scale)).drop("now")
+        raked = raked.localCheckpoint()
+        if (raked.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0] or 0.0) < within:
+            break
+    return raked.select(*cells.columns, "probability")
+
+
 def mix_sources(docs: DataFrame, share: float = 0.6, targets: dict[str, dict] | None = None, keep: list[str] | None = None) -> DataFrame:
     """Sample documents so that token shares by source, language and topic meet their targets.
 
     ``targets`` maps ``mix_source``, ``mix_lang`` and ``topic`` to shares by
-    category (default: tempered towards equal shares); ``share`` is the part of
+    category (default: tempered towards equal shares; a margin left out is not raked); ``share`` is the part of
     all tokens to keep.  Added columns: ``n_tokens``, ``topic``,
     ``probability`` and ``weight``, its inverse.  Null sources and languages
     count as ``(other)``; texts without words are sampled like the rest of their
@@ -128,19 +154,22 @@ def mix_sources(docs: DataFrame, share: float = 0.6, targets: dict[str, dict] |
     columns = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("probability", "weight", *MARGINS[:2], "mix_draw")]
     marked = without(docs, [*MARGINS[:2], "mix_draw"]).withColumns(
         {
-            "mix_source": category(docs, "source"),
-            "mix_lang": category(docs, "lang"),
+            "mix_source": category("source"),
+            "mix_lang": category("lang"),
             "mix_draw": F.xxhash64(F.col("doc_id"), F.col("text"), F.lit("mix")).bitwiseAND(F.lit((1 << 52) - 1)) / float(1 << 52),
         }
     )
     extra = [*MARGINS[:2], "mix_draw"]
-    cells = add_topic(marked, model, keep=extra[:2]).groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).toPandas()
-    cells = cells.sort_values(MARGINS, ignore_index=True)
-    cells["probability"] = rake(cells, targets or {m: tempered(cells, m) for m in MARGINS}, share)
-    chances = docs.sparkSession.createDataFrame(
-        list(cells[[*MARGINS, "probability"]].itertuples(index=False, name=None)), "mix_source string, mix_lang string, topic int, probability double"
-    )
-    sampled = add_topic(marked, model, keep=[*columns, *extra]).join(F.broadcast(chances), MARGINS).filter("mix_draw < probability")
+    cells = materialize(add_topic(marked, model, keep=extra[:2]).groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), "cells")
+    if cells.count() > CELLS:
+        chances = rake_table(cells, targets, share).drop("tokens")
+    else:
+        known = cells.toPandas().sort_values(MARGINS, ignore_index=True)
+        known["probability"] = rake(known, {m: tempered(known, m) for m in MARGINS} if targets is None else targets, share)
+        chances = F.broadcast(
+            docs.sparkSession.createDataFrame(list(known[[*MARGINS, "probability"]].itertuples(index=False, name=None)), "mix_source string, mix_lang string, topic int, probability double")
+        )
+    sampled = add_topic(marked, model, keep=[*columns, *extra]).join(chances, MARGINS).filter("mix_draw < probability")
     return sampled.select(*[quoted(c) for c in columns if c.lower() not in ("n_tokens", "topic")], "n_tokens", "topic", "probability", (1 / F.col("probability")).alias("weight"))
 
 

@@ -188,3 +188,21 @@ def test_topics_learn_from_all_texts(spark):
     model = mixing.learn_topics(spark.createDataFrame([(t,) for t in texts], "text string"))
     seen = (mixing.profiles(pa.array(texts))[1] > 0).sum(axis=0)
     assert model.rarity == pytest.approx(np.log((1 + len(texts)) / (1 + seen)) + 0.01, rel=1e-5)
+
+
+def test_every_source_has_its_own_target(spark, monkeypatch):
+    """Targets hold for each of many sources, whether the cells are raked on the driver or not."""
+    rows = [(i, f"some words of text {i}", "en", f"site{i % 600}") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    wanted = {f"site{i}": 1 / 30 for i in range(570, 600)}
+    for most in (mixing.CELLS, 10):
+        monkeypatch.setattr(mixing, "CELLS", most)
+        kept = mixing.mix_sources(docs, share=0.05, targets={"mix_source": wanted}).toPandas()
+        assert sorted(kept["source"].unique()) == sorted(wanted) and len(kept) == 60
+
+
+def test_raking_as_a_table_is_the_same(spark):
+    r = random.Random(4)
+    cells = pd.DataFrame([(f"s{i}", f"l{j}", k, r.randrange(1, 900)) for i in range(6) for j in range(3) for k in range(2)], columns=[*mixing.MARGINS, "tokens"])
+    table = mixing.rake_table(spark.createDataFrame(cells), None, 0.6).toPandas().sort_values(mixing.MARGINS)
+    assert table["probability"].tolist() == pytest.approx(mixing.rake(cells, {m: mixing.tempered(cells, m) for m in mixing.MARGINS}, 0.6).tolist(), abs=1e-5)
