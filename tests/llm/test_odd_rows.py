@@ -6,7 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stratalink.llm import decontaminate, language_id, mixing, near_copies, ngram_model, pseudonyms, quality, signatures, token_counts, toxicity
+from stratalink.llm import (
+    decontaminate,
+    exact_copies,
+    language_id,
+    mixing,
+    near_copies,
+    ngram_model,
+    periodic_runs,
+    pseudonyms,
+    quality,
+    signatures,
+    spelling,
+    token_counts,
+    toxicity,
+)
 from stratalink.llm.frames import labelled
 
 
@@ -32,6 +46,9 @@ def operators(spark, vocabulary):
         "model scores": lambda d: ngram_model.learn_and_score(d, F.lit(True)),
         "language": lambda d: language_id.identify(d, language_id.learn_languages(d)),
         "pseudonyms": lambda d: pseudonyms.hide_personal_data(d, b"test key"),
+        "exact copies": exact_copies.find_exact_copies,
+        "periodic runs": periodic_runs.find_periodic_runs,
+        "run summary": periodic_runs.summarise_runs,
         "tokens": lambda d: token_counts.count_tokens(d, vocabulary),
     }
 
@@ -54,3 +71,17 @@ def test_pipeline_stages(spark, odd_rows, sf001):
 
 def test_mixture_keeps_all_when_asked(spark, odd_rows):
     assert mixing.mix_sources(odd_rows, share=1.0, targets={}).count() == odd_rows.count()
+
+
+def test_copies_runs_and_variants_of_odd_rows(spark, odd_rows):
+    copies = exact_copies.find_exact_copies(odd_rows).collect()
+    blank = [r for r in copies if r.group_size == 3]  # null, empty and white space only: the longest stays
+    assert {(r.doc_id, r.keep_id, r.kept) for r in blank} == {(0, 2, False), (1, 2, False), (2, 2, True)}
+    repeated = [r for r in copies if r.doc_id == 4]
+    assert [r.group_size for r in repeated] == [2, 2] and sum(r.kept for r in repeated) == 1
+    assert exact_copies.find_exact_copies(odd_rows.limit(0)).collect() == []
+    kept = exact_copies.drop_exact_copies(odd_rows)
+    assert kept.columns == odd_rows.columns and kept.count() == odd_rows.count() - 3
+    assert exact_copies.drop_exact_copies(odd_rows.limit(0)).collect() == []
+    assert spelling.find_spelling_variants(odd_rows).collect() == []
+    assert spelling.find_spelling_variants(odd_rows.limit(0)).collect() == []
