@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("bank_registry", "employer_ratings", "complaint_reports", "landing_rows", "source_files")
+TABLES = ("bank_registry", "employer_ratings", "complaint_reports", "landing_rows", "source_files", "documents")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
