@@ -51,7 +51,8 @@ def lenient_int(c: Column | str) -> Column:
     whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
     as_long = whole.try_cast("long")
     in_range = as_long.between(INT32_MIN, INT32_MAX)
-    return F.when(t.rlike(PLAIN_DECIMAL) & in_range, as_long.cast("int"))
+    # most values are short plain integers, which one test settles
+    return F.when(t.rlike(r"^[0-9]{1,9}\z"), t.try_cast("int")).when(t.rlike(PLAIN_DECIMAL) & in_range, as_long.cast("int"))
 
 
 def count_ptbr(c: Column | str) -> Column:

@@ -1,37 +1,43 @@
 """Equi-joins that stay fast when one key holds a large share of the rows.
 
 Both sides are shuffled on the key, and the hot keys of the big side are
-salted: their rows spread over sub-keys by a hash of the row, and the matching
-rows of the other side are repeated once per sub-key.  The salt depends on the
-row alone, so a task that runs again after a lost executor sends its rows to the
-same places.  At most ``max_hot_keys`` keys can be hot (a key is hot when it holds
-more than that fraction of the rows), so the hot-key list is safe to broadcast.
-Broadcasting a whole side is left to Spark, which knows its measured size.
+salted: their rows spread over sub-keys, and the matching rows of the other side
+are repeated once per sub-key.  A key is hot when it holds more than
+1/``max_hot_keys`` of the rows, so there are few of them, and a sketch of frequent
+items finds them in one pass over the key column without a shuffle.  Without hot
+keys the join is an ordinary one.  Broadcasting a whole side is left to Spark,
+which knows its measured size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratalink.functions.columns import quoted
 
 DEFAULT_SALT_BUCKETS = 64
 DEFAULT_MAX_HOT_KEYS = 200
-_SALT = "__salt"
+_SALT, _ITEM, _FOUND = "__salt", "__item", "__found"
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Keys holding more than 1/max_hot_keys of the non-null-key rows.
+def hot_values(df: DataFrame, item: Column, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> list:
+    """Non-null values of ``item`` that more than 1/max_hot_keys of its rows hold.
 
-    At most ``max_hot_keys`` keys can qualify, so the result is small by
-    construction.  Counting uses partial (map-side) aggregation.
+    The sketch tracks fifty times as many values as can be hot, so it misses none;
+    a value a little below the limit may come too.
     """
-    counts = df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.select(F.sum("__n")).scalar()
-    return counts.filter(F.col("__n") * F.lit(max_hot_keys) > total).select(*keys)
+    rows = df.select(item.alias(_ITEM)).filter(F.col(_ITEM).isNotNull())
+    top = rows.select(F.expr(f"approx_top_k({_ITEM}, {max_hot_keys}, {50 * max_hot_keys})").alias("top"), F.count(_ITEM).alias("n")).first()
+    return [t["item"] for t in top["top"] or () if t["count"] * max_hot_keys > top["n"]]
+
+
+def _row_salt(df: DataFrame, buckets: int) -> Column:
+    """A sub-key per row that is the same when a task runs again.  It depends on the row
+    and its partition, so repeats of one row spread too."""
+    return F.pmod(F.xxhash64(*[quoted(c) for c in df.columns], F.spark_partition_id()), F.lit(buckets)).cast("int")
 
 
 def skew_safe_join(
@@ -50,30 +56,32 @@ def skew_safe_join(
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
     keys = list(keys)
-    hot = F.broadcast(hot_keys(big, keys, max_hot_keys).withColumn("__hot", F.lit(True)))
-    row = F.xxhash64(*[quoted(c) for c in big.columns])
-    big_salted = (
-        big.withColumn(_SALT, F.pmod(row, F.lit(salt_buckets)).cast("int"))
-        .join(hot, keys, "left")
-        .withColumn(_SALT, F.when(F.col("__hot"), F.col(_SALT)).otherwise(F.lit(0)))
-        .drop("__hot")
-    )
-    sub_keys = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    small_salted = small.join(hot, keys, "left").withColumn(_SALT, F.explode(sub_keys)).drop("__hot")
-    return big_salted.join(small_salted, [*keys, _SALT], how).drop(_SALT)
-
-
-def left_join_preserving_small(small: DataFrame, big: DataFrame, key: str, big_columns: Sequence[str]) -> DataFrame:
+    item = F.when(~F.array_contains(F.array(*[quoted(k).isNull() for k in keys]), True), F.xxhash64(*[quoted(k) for k in keys]))
+    hot = hot_values(big, item, max_hot_keys)
+    if not hot:
+        return big.join(small, keys, how)
+    is_hot = F.coalesce(item.isin(hot), F.lit(False))
+    big = big.withColumn(_SALT, F.when(is_hot, _row_salt(big, salt_buckets)).otherwise(0))
+    every = F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    return big.join(small.withColumn(_SALT, F.explode(every)), [*keys, _SALT], how).drop(_SALT)
+
+
+def left_join_preserving_small(
+    small: DataFrame, big: DataFrame, key: str, big_columns: Sequence[str], salt_buckets: int = DEFAULT_SALT_BUCKETS
+) -> DataFrame:
     """``small LEFT JOIN big`` with the hot keys of ``big`` split.
 
-    Written as (big ⋈ small) ∪ (small rows whose key no big row has).  The
-    second part only needs the distinct keys of ``big``, which are
-    pre-aggregated map-side, so a key holding a third of the rows costs one
-    partial-aggregate row per task.
+    A row of ``small`` with a hot key is sent to every sub-key.  ``big`` has rows of
+    that key, so at least one copy finds a match, and copies that find none are
+    dropped.  Each side is read once, and ``big``'s key column once more.
     """
-    matched = skew_safe_join(big.select(key, *big_columns), small, [key], "inner")
-    big_keys = big.select(key).filter(F.col(key).isNotNull()).distinct()
-    unmatched = small.join(big_keys, [key], "left_anti")
-    unmatched = unmatched.withColumns({c: F.lit(None).cast(big.schema[c].dataType) for c in big_columns})
-    cols = small.columns + [c for c in big_columns if c not in small.columns]
-    return matched.select(*cols).unionByName(unmatched.select(*cols))
+    columns = small.columns + [c for c in big_columns if c not in small.columns]
+    hot = hot_values(big, quoted(key))
+    big = big.select(key, *big_columns)
+    if not hot:
+        return small.join(big, key, "left").select(*columns)
+    is_hot = F.coalesce(quoted(key).isin(hot), F.lit(False))
+    big = big.withColumns({_SALT: F.when(is_hot, _row_salt(big, salt_buckets)).otherwise(0), _FOUND: F.lit(True)})
+    every = F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    joined = small.withColumn(_SALT, F.explode(every)).join(big, [key, _SALT], "left")
+    return joined.filter(F.col(_FOUND).isNotNull() | ~is_hot).select(*columns)

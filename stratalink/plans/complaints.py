@@ -544,17 +544,18 @@ def approx_index_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def heavy_hitters(df: DataFrame, share: float = 0.01) -> DataFrame:
-    """Institutions holding at least ``share`` of all rows, with their counts.
+    """Institutions holding at least ``share`` of all rows, with estimated counts.
 
-    Counting is one partial aggregation; counts are exact, which meets any
-    error bound asked of an estimate."""
-    counts = df.groupBy(entity_key("cnpj_if", "institui__o_financeira").alias("entity")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    total = counts.select(F.sum("n")).scalar()
-    return counts.filter(F.col("n") >= F.lit(share) * total).select(
-        "entity", F.col("n").cast("double").alias("est_rows")
-    )
+    One pass with a sketch of frequent items, merged from one sketch per task.  It
+    tracks so many institutions that counts are off by far less than a tenth of the
+    limit; those estimated less than a twentieth below it are reported too, so
+    that none at the limit is missed.
+    """
+    entities = df.select(entity_key("cnpj_if", "institui__o_financeira").alias("entity"))
+    most, tracked = int(2 / share), min(1_000_000, int(400 / share))
+    top = entities.select(F.expr(f"approx_top_k(entity, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    found = top.select(F.explode("top").alias("t"), "n").filter(F.col("t.count") >= F.lit(0.95 * share) * F.col("n"))
+    return found.select(F.col("t.item").alias("entity"), F.col("t.count").cast("double").alias("est_rows"))
 
 
 def approx_heavy_hitters_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,12 +5,10 @@ every complaint row with the same tax-id key.  Unmatched banks are kept with
 nulls; unmatched ratings and complaints are dropped; nothing is de-duplicated,
 so a bank's row count is max(1, ratings) × max(1, complaints).
 
-Plan shape (see :mod:`stratalink.operators.joins`): banks ⟕ ratings is a join
-of two registry-sized tables.  The complaint side is the big, skewed one (a
-single institution can hold a large share of the rows), so it is never
-shuffled on the key when the rated-bank side has a counted size bound: the
-rated banks are broadcast into an inner join, and banks without complaints
-come from an anti-join against the pre-aggregated distinct complaint keys.
+Plan shape (see :mod:`stratalink.operators.joins`): two left joins on the keys,
+ratings first, so that the complaints, the big and skewed side (a single
+institution can hold a large share of the rows), are shuffled once.  Institutions
+with many complaint rows are spread over sub-keys.
 """
 
 from __future__ import annotations
