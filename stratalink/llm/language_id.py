@@ -82,16 +82,19 @@ def learn_languages(texts: DataFrame) -> Languages:
     """Learn from columns ``text`` and ``lang``; rows lacking either are left out.
 
     The sample is bounded: about ``SAMPLE_CHARS`` characters shared by all
-    languages, taken as short excerpts of hash-chosen documents.
+    languages, taken as short excerpts of hash-chosen texts.  A text counts once
+    per language however often it is repeated.
     """
     texts = texts.filter("lang is not null and text is not null and length(text) > 0")
-    counts = {r["lang"]: r["n"] for r in texts.groupBy("lang").agg(F.count("lang").alias("n")).collect()}
-    names = sorted(counts, key=lambda k: (-counts[k], k))
+    found = texts.groupBy("lang").agg(F.count("lang").alias("rows"), F.approx_count_distinct("text").alias("n")).collect()
+    names = [r["lang"] for r in sorted(found, key=lambda r: (-r["rows"], r["lang"]))]
+    counts = {r["lang"]: max(1, r["n"]) for r in found}
     pieces = max(8, SAMPLE_CHARS // EXCERPT // max(1, len(names)))
     spread = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    share = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for k in names for x in (k, min(1.0, 2 * pieces / counts[k]))]), F.col("lang")), F.lit(0.0)) if names else F.lit(0.0)
+    share = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for k in names for x in (k, min(1.0, 3 * pieces / counts[k]))]), F.col("lang")), F.lit(0.0)) if names else F.lit(0.0)
     start = 1 + F.pmod(spread, F.greatest(F.lit(1), F.length("text") - EXCERPT))
     sample = texts.filter(spread < share * (1 << 30)).select("lang", F.lower(F.substr("text", start.cast("int"), F.lit(EXCERPT))).alias("text")).distinct().toPandas()
+    names = [k for k in names if (sample["lang"] == k).any()]
     chosen = [sample.loc[sample["lang"] == k, "text"].sort_values(key=lambda s: s.map(hash_of))[:pieces] for k in names]
     joined = [squeezed(*text_buffers(pa.array([" ".join(part) + " "])))[0] for part in chosen]
     used = np.unique(np.concatenate([*joined, [np.uint8(32)]]))
@@ -110,7 +113,8 @@ def learn_languages(texts: DataFrame) -> Languages:
         tables.append(steps.astype(np.int32).ravel())
         starts.append(at)
         at += len(moves) * width
-    weights = np.array([math.log(max(2, len(part))) for part in joined])
+    # a phrase costs a place in the sample, but never less than the byte it could be spelt with
+    weights = np.array([math.log(max(256, len(part))) for part in joined])
     return Languages(names, np.array(starts, dtype=np.int32), np.concatenate([*tables, np.zeros(0, np.int32)]), symbols, weights)
 
 
@@ -119,7 +123,8 @@ def hash_of(text: str) -> int:
 
 
 def phrases(model: Languages, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Phrases per language and text.  Texts are parsed in blocks of equal size side by side."""
+    """Phrases per language and text.  Texts are parsed in blocks of ``BLOCK`` bytes side
+    by side; a phrase ends with its block, so each block adds one phrase at most."""
     data, offsets = squeezed(data, offsets)
     sizes = np.diff(offsets)
     blocks = -(-sizes // BLOCK)

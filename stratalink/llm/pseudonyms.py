@@ -96,7 +96,8 @@ def address(text: str, key: bytes) -> str | None:
 
 
 def date(text: str, key: bytes) -> str | None:
-    """A valid date from 1900 to 2099; day and month are told apart where only one reading is valid."""
+    """A valid date from 1900 to 2099; day and month are told apart where only one reading is valid.
+    Such dates move among themselves: their pseudonyms too can be read in one way only."""
     gap = re.search(r"\D", text)[0]
     parts = text.split(gap)
     width = min(map(len, parts))
@@ -106,7 +107,10 @@ def date(text: str, key: bytes) -> str | None:
         except ValueError:
             continue
         if FIRST_DAY <= day <= LAST_DAY:
-            new = datetime.date.fromordinal(FIRST_DAY + moved(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
+            clear, new = datetime.date.fromordinal(day).day > 12, None
+            while new is None or (new.day > 12) != clear:
+                day = FIRST_DAY + moved(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
+                new = datetime.date.fromordinal(day)
             return gap.join(f"{getattr(new, part):0{width}d}" for part in order)
     return None
 
@@ -183,9 +187,9 @@ def hide_personal_data(docs: DataFrame, key: bytes, keep: list[str] | None = Non
     """
 
     def compute(column: pa.Array) -> list:
-        # every kind of value holds a digit or an @
+        # every kind of value holds two digits, a decimal, an @ or many hexadecimal digits
         texts, counts = column.to_pylist(), [0] * len(column)
-        maybe = pc.fill_null(pc.match_substring_regex(column, r"[0-9]{2}|[0-9]\.[0-9]|@"), False).to_numpy(zero_copy_only=False)
+        maybe = pc.fill_null(pc.match_substring_regex(column, r"[0-9]{2}|[0-9]\.[0-9]|@|[0-9A-Fa-f]{32}"), False).to_numpy(zero_copy_only=False)
         for i in maybe.nonzero()[0]:
             texts[i], counts[i] = pseudonymise(texts[i], key)
         return [texts, counts]

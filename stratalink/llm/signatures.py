@@ -86,20 +86,22 @@ def followed(docs: DataFrame, parts: int) -> DataFrame:
     Only one doc_id per partition passes the driver.  Rows of equal doc_id are
     ordered by text; rows without one come last.
     """
-    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"))
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    # a double tells large ids apart only roughly, which is enough to cut them into parts
+    docs = docs.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))))
     cuts = sorted(set(docs.filter("doc_id is not null").approxQuantile("place", [i / parts for i in range(1, parts)], 0.2 / parts)))
     cuts = cuts or [0.0]
     dealt = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="place", outputCol="part").transform(docs)
     dealt = dealt.withColumn("part", F.col("part").cast("int"))
-    tops = [tuple(r) for r in dealt.groupBy("part").agg(F.max("place")).orderBy("part").collect()]
+    tops = [tuple(r) for r in dealt.groupBy("part").agg(F.max("doc_id")).orderBy("part").collect()]
     # the first row of each part also closes the part above it, that of the highest part the lowest
     above = [(part, top, tops[(i + 1) % len(tops)][0]) for i, (part, top) in enumerate(tops)]
-    closing = docs.sparkSession.createDataFrame(above, "part int, place double, above int")
-    copies = dealt.join(F.broadcast(closing), ["part", "place"], "left")
+    closing = docs.sparkSession.createDataFrame(above, "part int, top bigint, above int")
+    closes = (dealt["part"] == closing["part"]) & dealt["doc_id"].eqNullSafe(closing["top"])
+    copies = dealt.join(F.broadcast(closing), closes, "left").drop(closing["part"])
     both = F.array(F.struct("part", F.lit(False).alias("ahead")), F.struct(F.col("above").alias("part"), F.lit(True).alias("ahead")))
-    rows = copies.select("doc_id", "text", "place", F.inline(F.when(F.col("above").isNull(), F.slice(both, 1, 1)).otherwise(both)))
-    return rows.repartitionById(len(cuts) + 1, F.col("part")).sortWithinPartitions("part", "ahead", F.desc("place"), "text")
+    rows = copies.select("doc_id", "text", F.inline(F.when(F.col("above").isNull(), F.slice(both, 1, 1)).otherwise(both)))
+    return rows.repartitionById(len(cuts) + 1, F.col("part")).sortWithinPartitions("part", "ahead", F.desc_nulls_last("doc_id"), "text")
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
@@ -139,7 +141,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
             )
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return followed(docs, parts).select("part", "ahead", F.col("doc_id").cast("bigint"), "text").mapInArrow(
+    return followed(docs, parts).select("part", "ahead", "doc_id", "text").mapInArrow(
         run,
         "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
     )

@@ -116,14 +116,22 @@ class Words:
         """Text number of each word."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
-    def hashes(self, most_bytes: int | None = None) -> np.ndarray:
+    def reach(self, most: int) -> np.ndarray:
+        """Where the first ``most`` characters of each word end."""
+        if self.data.size == 0 or self.data.max() < 0x80:
+            return np.minimum(self.ends, self.starts + most)
+        opens = (self.data & 0xC0) != 0x80  # bytes that open a character
+        places = np.append(np.flatnonzero(opens), np.full(most, len(self.data)))
+        return np.minimum(self.ends, places[np.cumsum(opens)[self.starts] - 1 + most])
+
+    def hashes(self, most: int | None = None) -> np.ndarray:
         """64-bit hash per word, the same in every process; A-Z count as a-z.
 
-        With ``most_bytes``, of the word's first bytes only.  Polynomial sums over the bytes, taken as differences of a running sum
-        that is built block by block.
+        With ``most``, of the word's first characters only.  Polynomial sums over the
+        bytes, taken as differences of a running sum that is built block by block.
         """
         up, down = powers(_BASE), powers(_INVERSE)
-        ends = self.ends if most_bytes is None else np.minimum(self.ends, self.starts + most_bytes)
+        ends = self.ends if most is None else self.reach(most)
         at = np.empty((2, len(self.starts)), dtype=np.uint64)
         scale = np.empty(len(self.starts), dtype=np.uint64)
         total, shift, back = 0, 1, 1

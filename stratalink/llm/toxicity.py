@@ -29,7 +29,7 @@ LEAST_Z = 3.0
 LEAST_ODDS = 1.5
 DENSITY = 0.05
 SIGNIFICANT = 0.01
-#: Bytes of a word that are looked up: all of them, then its beginnings.
+#: Characters of a word that are looked up: all of them, then its beginnings.
 FORMS = (None, 6, 5, 4)
 
 
@@ -60,7 +60,7 @@ def fit_toxic_words(texts: DataFrame) -> ToxicWords:
             owner = words.owner()
             seen = [np.zeros((2, 0), dtype=np.uint64)]
             for k, most in enumerate(FORMS if len(words) else ()):
-                longer = np.ones(len(words), bool) if most is None else words.ends - words.starts > most
+                longer = np.ones(len(words), bool) if most is None else words.ends > words.reach(most)
                 seen.append(np.unique(np.stack([owner[longer].astype(np.uint64), words.hashes(most)[longer] + np.uint64(k)]), axis=1))
             pairs = np.concatenate(seen, axis=1)
             toxic = batch.column(1).to_numpy()[pairs[0].astype(np.int64)]
@@ -115,26 +115,26 @@ def segments(places: list[int], scores: list[float], cost: float) -> list[tuple[
     ``places`` are the positions of positive words; the words between them cost
     ``cost`` each.  Candidates are kept with the running total before and after
     them; a new one joins back to the nearest candidate that starts lower, as
-    long as that one ends lower too.
+    long as that one ends lower too.  Each candidate knows the nearest one before it
+    that starts lower, so none is passed over twice.
     """
-    kept: list[list] = []  # total before, total after, first, last
+    kept: list[tuple[float, float, int, int, int]] = []  # total before, total after, first, last, nearest lower
     total, last = 0.0, -1
     for place, score in zip(places, scores, strict=True):
         total -= cost * (place - last - 1)
-        new = [total, total + score, place, place]
+        before, first = total, place
         total, last = total + score, place
-        while True:
-            j = len(kept) - 1
-            below = []
-            while j >= 0 and kept[j][0] >= new[0]:
-                below.append(j)
-                j -= 1
-            if j < 0 or kept[j][1] >= new[1]:
-                break
-            new = [kept[j][0], new[1], kept[j][2], new[3]]
-            del kept[j:]
-        kept.append(new)
-    return [(after - before, first, end) for before, after, first, end in kept]
+        lower = len(kept) - 1
+        while lower >= 0:
+            start, end, word, further = kept[lower][0], kept[lower][1], kept[lower][2], kept[lower][4]
+            if start < before:
+                if end >= total:
+                    break
+                before, first = start, word
+                del kept[lower:]
+            lower = further
+        kept.append((before, total, first, place, lower))
+    return [(after - before, first, end) for before, after, first, end, _ in kept]
 
 
 def score_texts(model: ToxicWords, column: pa.Array) -> list:
