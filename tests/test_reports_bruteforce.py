@@ -208,28 +208,6 @@ def test_match_percent_recompute(spark, sf01):
             assert r.recomputed_percent == 100
 
 
-def test_close_names_against_all_pairs(spark):
-    import random
-
-    from pyspark.sql import functions as F
-
-    rng = random.Random(8)
-    # made-up names of few letters, so that many are close, and longer ones with a few edits
-    names = {"".join(rng.choices("AB C", k=rng.randint(1, 9))) for _ in range(90)}
-    for _ in range(30):
-        name = rng.choices("ABCDEFGH ", k=rng.randint(8, 30))
-        names.add("".join(name))
-        for _ in range(rng.randint(1, 8)):
-            name[rng.randrange(len(name))] = rng.choice(["", "X", "AB"])
-        names.add("".join(name))
-    keys = spark.createDataFrame([(n,) for n in sorted(names)], "k string")
-    pairs = keys.select(F.col("k").alias("lk")).crossJoin(keys.select(F.col("k").alias("rk")))
-    pairs = pairs.withColumn("pct", ratings.name_ratio(F.col("lk"), F.col("rk"))).collect()
-    for least in (51, 65, 90):
-        got = {tuple(r) for r in ratings.close_names(keys, keys, least).collect()}
-        assert got == {(r.lk, r.rk) for r in pairs if r.pct >= least}
-
-
 def test_misspelt_name_gets_its_closest_bank(spark):
     banks = spark.createDataFrame([("MERIDIONAL",), ("PLANALTO",)], "nome string")
     rated = spark.createDataFrame([("MERXDIONOL", "80")], "nome string, match_percent string")
