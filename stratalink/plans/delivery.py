@@ -35,17 +35,22 @@ NAME_KEY = "__name_key"
 ID_KEY = "__id_key"
 
 
+def rate_banks(banks: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every bank with each of its ratings, and its tax-id key; banks without one stay, with nulls."""
+    b = banks.select("cnpj", "nome", "segmento", name_key("nome").alias(NAME_KEY), id_key("cnpj").alias(ID_KEY))
+    r = reviews.select(name_key("nome").alias(NAME_KEY), "match_percent", *SCORES).filter(
+        F.col(NAME_KEY).isNotNull()
+    )
+    return left_join_preserving_small(b, r, NAME_KEY, ["match_percent", *SCORES]).drop(NAME_KEY)
+
+
 def link_banks(
     banks: DataFrame,
     reviews: DataFrame,
     complaints: DataFrame,
 ) -> DataFrame:
     """The 18-column delivery rows from the three trusted tables."""
-    b = banks.select("cnpj", "nome", "segmento", name_key("nome").alias(NAME_KEY), id_key("cnpj").alias(ID_KEY))
-    r = reviews.select(name_key("nome").alias(NAME_KEY), "match_percent", *SCORES).filter(
-        F.col(NAME_KEY).isNotNull()
-    )
-    rated = left_join_preserving_small(b, r, NAME_KEY, ["match_percent", *SCORES]).drop(NAME_KEY)
+    rated = rate_banks(banks, reviews)
     c = complaints.select(id_key("cnpj_if").alias(ID_KEY), *COMPLAINT_COLUMNS)
     linked = left_join_preserving_small(rated, c, ID_KEY, COMPLAINT_COLUMNS)
     return project_typed(linked, DELIVERY_SCHEMA)

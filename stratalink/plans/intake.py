@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -221,11 +222,12 @@ def positional_union_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return positional_stack(source_files(spark, tables_dir))
 
 
-def infer_types(df: DataFrame) -> DataFrame:
+def infer_types(df: DataFrame, keep_all: bool = False) -> DataFrame:
     """Per column: ``int`` if every non-empty value is an integer within 32
     bits, ``bigint`` if integers exceed that, ``double`` if every non-empty
-    value is an integer or a number with one point, else ``string``.  One
-    aggregation pass computes the counts for every column."""
+    value is an integer or a number with one point, else ``string``.  With
+    ``keep_all``, integers beyond 64 bits make a ``double``, so that a cast loses
+    no value.  One aggregation pass computes the counts for every column."""
     aggs = []
     for c in df.columns:
         v = F.col(f"`{c}`")
@@ -237,6 +239,7 @@ def infer_types(df: DataFrame) -> DataFrame:
             F.count(F.when(non_empty, 1)).alias(f"{c}#n"),
             F.count(F.when(non_empty & is_int, 1)).alias(f"{c}#i"),
             F.count(F.when(non_empty & fits, 1)).alias(f"{c}#f"),
+            F.count(F.when(non_empty & is_int & v.try_cast("long").isNotNull(), 1)).alias(f"{c}#l"),
             F.count(F.when(non_empty & is_num, 1)).alias(f"{c}#d"),
         ]
     if not aggs:
@@ -244,7 +247,7 @@ def infer_types(df: DataFrame) -> DataFrame:
     wide = df.agg(*aggs)
     rows = []
     for c in df.columns:
-        n, i, f, d = (F.col(f"`{c}#{s}`") for s in "nifd")
+        n, i, f, d = (F.col(f"`{c}#{s}`") for s in ("n", "l" if keep_all else "i", "f", "d"))
         t = (
             F.when(n == 0, F.lit("string"))
             .when(f == n, F.lit("int"))
@@ -260,7 +263,7 @@ def with_inferred_types(df: DataFrame) -> DataFrame:
     """An all-string table with every column cast to the type that all its values
     allow (:func:`infer_types`); empty values of number columns become null.
     Only the list of types, one per column, reaches the driver."""
-    types = {r["column"]: r["type"] for r in infer_types(df).collect()}
+    types = {r["column"]: r["type"] for r in infer_types(df, keep_all=True).collect()}
     return df.select(*[quoted(c) if types[c] == "string" else quoted(c).try_cast(types[c]).alias(c) for c in df.columns])
 
 
@@ -281,6 +284,38 @@ def typed_complaint_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_inferred_types(materialize(stacked_family(source_files(spark, tables_dir), "reclamacoes"), "complaint-lines"))
 
 
+def describe_typed(table: DataFrame) -> DataFrame:
+    """One row per column: its name in lower case, type, the table's rows, non-null values and,
+    for numbers, their sum."""
+    kinds = dict(table.dtypes)
+    total = lambda c: F.lit(None).cast("double") if kinds[c] == "string" else F.sum(quoted(c).cast("double"))
+    figures = table.agg(F.count(F.lit(1)).alias("rows"), F.array(*[F.struct(F.count(quoted(c)).alias("filled"), total(c).alias("total")) for c in table.columns]).alias("of"))
+    names = F.array(*[F.struct(F.lit(c.lower()).alias("column"), F.lit(kinds[c]).alias("type")) for c in table.columns])
+    found = figures.select("rows", F.explode(F.arrays_zip(names.alias("name"), "of")).alias("z"))
+    return found.select("z.name.column", "z.name.type", "rows", "z.of.filled", "z.of.total")
+
+
+def load_typed_layer(spark: SparkSession, files: DataFrame, lake: Lake, families: Sequence[Family] = RAW_FAMILIES) -> DataFrame:
+    """Write one raw table per family present, replacing earlier data, with the column types that
+    all of its text allows, and describe the tables written (:func:`describe_typed`)."""
+    described = []
+    for fam in families:
+        parsed = parsed_files(files, families).filter(F.col("family") == fam.name)
+        text, names = stack_family(parsed, families)
+        if not names:
+            continue
+        text = materialize(text.select(*[F.nullif(quoted(c), F.lit("")).alias(c) for c in names]), "typed-lines")
+        name = write_table(spark, with_inferred_types(text), lake, lake.raw_db, f"typed_{fam.name}")
+        described.append(describe_typed(spark.table(name)).select(F.lit(fam.name).alias("family"), "*"))
+    if not described:
+        return spark.createDataFrame([], "family string, column string, type string, rows bigint, filled bigint, total double")
+    return reduce(DataFrame.unionByName, described)
+
+
+def typed_raw_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_typed_layer(spark, source_files(spark, tables_dir), Lake.scratch(spark, "typed"))
+
+
 # --- raw layer ---------------------------------------------------------------
 
 
