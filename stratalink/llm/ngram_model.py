@@ -1,20 +1,22 @@
-"""A Katz backoff language model of word pairs, and text scores by it.
-
-Counts are Good-Turing discounted, and what a context gives up goes to the words
-it was never seen with, in proportion to their own probability, so that each
-context's probabilities sum to one exactly.
-
-The counts grow with the corpus.  They are stored as tables of sorted runs, dealt
-over buckets of bounded size by the key's hash; texts ask the buckets for the
-counts they need.  Tasks carry only the most frequent words and pairs, whose
-number is fixed, so no bucket is asked much more often than another.  Words
-beyond the carried vocabulary share one class as contexts and successors; inside
-the class their own counts tell them apart.
+"""A Katz backoff language model and text scores by it.
+
+Runs of up to ``order`` words are counted and their counts Good-Turing discounted.
+What a context gives up goes to the words never seen after it, in proportion to their
+probability after the shorter context, so that each context's probabilities sum to one
+exactly.
+
+The recursion from long contexts to short ones is kept as differences.  A word's log
+probability after a context is that after the shorter context, plus the context's
+backoff weight, plus a correction if the whole run was seen.  So each run of words has
+one ``weight``, and a text's score is the sum over all runs in it.  Counts and weights
+are ordinary tables, one partition per run length, and are met by joins; words are told
+apart by 64-bit hashes, however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,300 +26,194 @@ from pyspark.sql import functions as F
 
 from stratalink.llm.frames import remainder, table
 from stratalink.llm.texts import SPACED, Words, mix, slices
-from stratalink.sinks.lake import materialize
+from stratalink.sinks.lake import materialize, shared_dir
 
-END = np.uint64(1)
-VOCABULARY = 1 << 18
-PAIRS = 1 << 18
-SHIFT = np.uint64(20)
-BUCKET_TOKENS = 8_000_000
+ORDER = 3
+START, END = np.uint64(2), np.uint64(1)
 SLICE = 12 << 20
 DISCOUNTED = 5
-#: Counts up to 8 are their own level; above, there are four levels per doubling.
-EXACT = 8
+#: Weights of the commonest runs that tasks carry, so that these are not looked up for
+#: every text.  Where a weight is kept does not change it.
+CARRIED = 1 << 18
 
 
-def level(counts: np.ndarray) -> np.ndarray:
-    return np.where(counts <= EXACT, counts, EXACT + np.ceil(4 * np.log2(np.maximum(counts, EXACT) / EXACT))).astype(np.int64)
+def extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Key of a run of words: that of its context, continued by its last word."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Compress whole numbers: their bytes by place, so that empty upper places cost nothing."""
-    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+def start_keys(order: int) -> list[np.ndarray]:
+    """Keys of 0 to ``order - 1`` start marks: what stands before a text."""
+    keys = [np.zeros(1, np.uint64)]
+    while len(keys) < order:
+        keys.append(extended(keys[-1], START))
+    return keys
 
 
-def unpacked(body: bytes) -> np.ndarray:
-    size = int.from_bytes(body[:8], "little")
-    planes = np.frombuffer(pa.decompress(body[8:], 8 * size, codec="zstd"), np.uint8).reshape(8, size)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
-
-
-def sorted_run(values: np.ndarray) -> bytes:
-    return packed(np.diff(values, prepend=np.uint64(0)))
-
-
-def read_run(body: bytes) -> np.ndarray:
-    return np.cumsum(unpacked(body), dtype=np.uint64)
-
-
-def dealt(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Positions of the keys of each bucket, in the keys' order."""
-    bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    return ((b, order[lo:hi]) for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])) if hi > lo)
-
-
-def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts, each followed by an end mark, and tokens per text."""
+def runs(column: pa.Array, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Tokens per text (words and an end mark), and for each run length the keys and the
+    contexts' keys of the runs that end at each token."""
     words = Words(column, SPACED)
-    return np.insert(words.hashes(), words.first[1:], END), words.counts() + 1
+    tokens, sizes = np.insert(words.hashes(), words.first[1:], END), words.counts() + 1
+    first, found = np.cumsum(sizes) - sizes, []
+    context = np.zeros(len(tokens), np.uint64)
+    for start in start_keys(order)[1:] + [None]:
+        found.append((extended(context, tokens), context))
+        if start is not None:
+            context = np.roll(found[-1][0], 1)
+            context[first] = start
+    return sizes, found
 
 
-def before(ids: np.ndarray) -> np.ndarray:
-    """The token before each one; a text's first token follows an end mark."""
-    return np.roll(ids, 1)
+def signed(keys: np.ndarray) -> pa.Array:
+    return pa.array(keys.view(np.int64))
 
 
-def counted(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], buckets: int, label: str) -> DataFrame:
-    """Table of counts by key: per bucket one row with sorted ``keys`` and their ``counts``."""
+def count_runs(texts: DataFrame, order: int) -> DataFrame:
+    """Table of ``size``, ``key``, ``context``, ``shorter`` (the run without its first word) and count ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 0, SLICE)):
-            keys, counts = np.unique(keys_of(tokens(batch.column(0))[0]), return_counts=True)
-            rows = [(b, sorted_run(keys[at]), packed(counts[at])) for b, at in dealt(keys, buckets)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], names=["bucket", "keys", "counts"])
+            shorter = np.zeros(0, np.uint64)
+            for size, (keys, contexts) in enumerate(runs(batch.column(0), order)[1], 1):
+                distinct, at, n = np.unique(keys, return_index=True, return_counts=True)
+                last = np.zeros(len(at), np.uint64) if size == 1 else shorter[at]
+                yield pa.RecordBatch.from_pydict({"size": pa.array(np.full(len(at), size, np.int32)), "key": signed(distinct), "context": signed(contexts[at]), "shorter": signed(last), "n": pa.array(n)})
+                shorter = keys
 
-    def merge(group: pa.Table) -> pa.Table:
-        keys = np.concatenate([read_run(k) for k in group["keys"].to_pylist()])
-        counts = np.concatenate([unpacked(c) for c in group["counts"].to_pylist()])
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        first = np.flatnonzero(np.diff(keys, prepend=~keys[0]))
-        return pa.table({"bucket": group["bucket"][:1], "keys": pa.array([sorted_run(keys[first])], pa.binary()), "counts": pa.array([packed(np.add.reduceat(counts, first))], pa.binary())})
+    found = texts.select("text").mapInArrow(count, "size int, key bigint, context bigint, shorter bigint, n bigint")
+    path = f"{shared_dir(texts.sparkSession)}/stratalink/run-counts-{uuid.uuid4().hex[:12]}"
+    found.groupBy("size", "key", "context", "shorter").agg(F.sum("n").alias("n")).write.partitionBy("size").parquet(path)
+    return texts.sparkSession.read.schema("key bigint, context bigint, shorter bigint, n bigint, size int").parquet(path)
 
-    schema = "bucket int, keys binary, counts binary"
-    return materialize(texts.select("text").mapInArrow(count, schema).groupBy("bucket").applyInArrow(merge, schema), label)
 
-
-def each_run(runs: DataFrame, schema: str, make: Callable[[np.ndarray, np.ndarray], list[np.ndarray]]) -> DataFrame:
-    """Rows made from every bucket's keys and counts."""
-    names = [part.split()[0] for part in schema.split(", ")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in make(read_run(keys), unpacked(counts).astype(np.int64))], names=names)
-
-    return runs.select("keys", "counts").mapInArrow(run, schema)
-
-
-def levels(runs: DataFrame) -> dict[int, int]:
-    """Number of keys per level of count."""
-    found = each_run(runs, "level bigint, n bigint", lambda _, counts: list(np.unique(level(counts), return_counts=True)))
-    return {r["level"]: r["n"] for r in found.groupBy("level").agg(F.sum("n").alias("n")).collect()}
-
-
-def frequent(runs: DataFrame, by_level: dict[int, int], most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the highest levels, ``most`` at most, sorted, with their counts."""
-    least, total = max(by_level, default=0) + 1, 0
-    for at in sorted(by_level, reverse=True):
-        total += by_level[at]
-        if total > most:
-            break
-        least = at
-
-    def chosen(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        kept = level(counts) >= least
-        return [keys[kept].view(np.int64), counts[kept]]
-
-    rows = each_run(runs, "word bigint, n bigint", chosen).toPandas()
-    keys = rows["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], rows["n"].to_numpy(np.int64)[order]
-
-
-def discounts(by_level: dict[int, int]) -> np.ndarray:
-    """Good-Turing factor per count from 0 to ``DISCOUNTED``; larger counts keep all.
+def discounts(count_of: dict[int, int]) -> list[float]:
+    """Good-Turing factor for the counts from 1 to ``DISCOUNTED``; larger counts keep all.
 
     Where the counts of counts are too few or too uneven for it, one absolute
     discount serves instead."""
-    n = np.array([0.0] + [by_level.get(r, 0) for r in range(1, DISCOUNTED + 2)])
+    n = np.array([float(count_of.get(r, 0)) for r in range(1, DISCOUNTED + 2)])
     r = np.arange(1, DISCOUNTED + 1)
     with np.errstate(all="ignore"):
-        rest = (DISCOUNTED + 1) * n[-1] / n[1]
-        factor = ((r + 1) * n[2:] / (r * n[1:-1]) - rest) / (1 - rest)
+        rest = (DISCOUNTED + 1) * n[-1] / n[0]
+        factor = ((r + 1) * n[1:] / (r * n[:-1]) - rest) / (1 - rest)
     if not (np.isfinite(factor) & (factor > 0) & (factor < 1)).all():
-        factor = 1 - n[1] / max(1.0, n[1] + 2 * n[2]) / r if n[1] and n[2] else 1 - 0.5 / r
-    return np.concatenate(([0.0], factor))
+        factor = 1 - n[0] / (n[0] + 2 * n[1]) / r if n[0] and n[1] else 1 - 0.5 / r
+    return factor.tolist()
 
 
-def discounted(counts: np.ndarray, factor: np.ndarray) -> np.ndarray:
-    return counts * np.where(counts <= DISCOUNTED, factor[np.minimum(counts, DISCOUNTED)], 1.0)
+def discounted(factors: list[float]) -> Column:
+    factor = F.when(F.col("n") <= DISCOUNTED, F.get(F.array(*map(F.lit, factors)), F.col("n") - 1))
+    return F.col("n") * F.coalesce(factor, F.lit(1.0))
 
 
 @dataclass(frozen=True)
 class Katz:
-    """What every task carries.  Class numbers are places in ``words``; the last class
-    holds all other words.  ``own``: log10 probability by class; ``seen``: log10 of what
-    a discounted pair count is divided by, per context; ``unseen``: log10 backoff weight."""
-
-    words: np.ndarray
-    word_counts: np.ndarray
-    word_factor: np.ndarray
-    word_scale: float
+    """``weights``: ``key``, ``n``, ``weight`` (log10) and, for single words, their add-one score
+    ``base``; a key has one row as a run of words and one as a context.  ``start`` is what each text
+    adds for the contexts before it, ``unknown`` and ``unknown_base`` what words never seen add."""
+
+    order: int
+    weights: DataFrame
+    start: float
     unknown: float
+    unknown_base: float
     total: int
-    distinct: int
-    own: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
-    pair_factor: np.ndarray
-    seen: np.ndarray
-    unseen: np.ndarray
-
-    def pair_scores(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        context, word = (keys >> SHIFT).astype(np.int64), (keys & ((np.uint64(1) << SHIFT) - np.uint64(1))).astype(np.int64)
-        with np.errstate(divide="ignore"):
-            return np.where(counts > 0, np.log10(discounted(counts, self.pair_factor)) - self.seen[context], self.unseen[context] + self.own[word])
-
-    def rare_scores(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words of the last class within the class."""
-        return np.log10(np.where(counts > 0, discounted(counts, self.word_factor) * self.word_scale, self.unknown)) - self.own[-1]
-
-    def base_scores(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 1) / (self.total + self.distinct + 1))
-
-
-def found(keys: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each key in a sorted array, and whether it is there."""
-    if not len(among):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(among, keys), len(among) - 1)
-    return at, among[at] == keys
-
-
-def pair_keys(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Context and word class of every token in one number, and the word classes."""
-    at, known = found(hashes, words)
-    ids = np.where(known, at, len(words)).astype(np.uint64)
-    return before(ids) << SHIFT | ids, ids.astype(np.int64)
-
-
-def fit(texts: DataFrame, buckets: int) -> tuple[Katz, DataFrame, DataFrame]:
-    """Count all of ``texts`` (column ``text``): the model, the word and the pair counts."""
-    spark = texts.sparkSession
-    word_runs = counted(texts, lambda hashes: hashes, buckets, "words")
-    by_level = levels(word_runs)
-    total = each_run(word_runs, "n bigint", lambda _, counts: [counts.sum(keepdims=True)]).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    words, word_counts = frequent(word_runs, by_level, VOCABULARY)
-    word_factor = discounts(by_level)
-    mass = each_run(word_runs, "n double", lambda _, counts: [discounted(counts, word_factor).sum(keepdims=True)]).agg(F.coalesce(F.sum("n"), F.lit(0.0))).first()[0]
+
+
+def weigh(counts: DataFrame, order: int) -> Katz:
+    """The model of a table of counts (:func:`count_runs`)."""
+    of_counts = {(r["size"], r["n"]): r["count"] for r in counts.filter(F.col("n") <= DISCOUNTED + 1).groupBy("size", "n").count().collect()}
+    factors = {size: discounts({n: c for (s, n), c in of_counts.items() if s == size}) for size in range(1, order + 1)}
+    words = counts.filter("size = 1").withColumn("kept", discounted(factors[1]))
+    total, distinct, mass = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.coalesce(F.sum("kept"), F.lit(0.0))).first()
     # something always remains for words never seen
     scale = min(1.0, total / (total + 1) * total / mass) / total if total else 1.0
-    unknown = 1 - mass * scale
-    own = discounted(word_counts, word_factor) * scale
-    own = np.append(own, max(1 - own.sum(), unknown))
-    shared = spark.sparkContext.broadcast(words)
-    pair_runs = counted(texts, lambda hashes: pair_keys(hashes, shared.value)[0], buckets, "pairs")
-    by_level_of_pairs = levels(pair_runs)
-    pairs, pair_counts = frequent(pair_runs, by_level_of_pairs, PAIRS)
-    pair_factor = discounts(by_level_of_pairs)
-    chance = spark.sparkContext.broadcast(own)
-
-    def by_context(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        contexts, at = np.unique(keys >> SHIFT, return_inverse=True)
-        words_of = (keys & ((np.uint64(1) << SHIFT) - np.uint64(1))).astype(np.int64)
-        return [contexts.astype(np.int64), *(np.bincount(at, weights=w) for w in (counts, discounted(counts, pair_factor), chance.value[words_of]))]
-
-    sums = each_run(pair_runs, "context bigint, n double, kept double, own double", by_context).groupBy("context").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("own").alias("own")).toPandas()
-    seen, unseen = np.zeros(len(own)), np.zeros(len(own))
-    if len(sums):
-        n, kept, others = (sums[c].to_numpy(float) for c in ("n", "kept", "own"))
-        full = others > 1 - 1e-12  # every word was seen here: nothing to back off to
-        share = np.where(full, 1.0, np.minimum(kept / n, n / (n + 1)))
-        at = sums["context"].to_numpy()
-        seen[at] = np.log10(kept / share)
-        unseen[at] = np.log10(np.where(full, 1.0, (1 - share) / np.where(full, 1.0, 1 - others)))
-    model = Katz(words, word_counts, word_factor, scale, unknown, total, sum(by_level.values()), np.log10(own), pairs, pair_counts, pair_factor, seen, unseen)
-    return model, word_runs, pair_runs
-
-
-PARTS = "row bigint, doc_id bigint, bucket int, keys binary, owners binary, n_tokens bigint, n_known bigint, base_score double, score double"
-
-
-def score_texts(docs: DataFrame, model: Katz, word_runs: DataFrame, pair_runs: DataFrame, buckets: int) -> DataFrame:
+    base = F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))
+    level = words.select("key", "n", (F.col("kept") * scale).alias("chance"), F.log10(F.col("kept") * scale).alias("weight"), base.alias("base"))
+    parts = [level.select("key", "n", "weight", "base")]
+    for size in range(2, order + 1):
+        known = counts.filter(F.col("size") == size).withColumn("kept", discounted(factors[size]))
+        known = known.join(level.select(F.col("key").alias("shorter"), F.col("chance").alias("before")), "shorter")
+        sums = known.groupBy("context").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "kept", "before")])
+        full = F.col("all_before") > 1 - 1e-12  # every word was seen here: nothing to back off to
+        share = F.when(full, 1.0).otherwise(F.least(F.col("all_kept") / F.col("all_n"), F.col("all_n") / (F.col("all_n") + 1)))
+        backoff = F.when(full, 1.0).otherwise((1 - F.col("share")) / (1 - F.col("all_before")))
+        contexts = materialize(sums.withColumn("share", share).select("context", F.col("all_n").alias("n"), (F.col("share") / F.col("all_kept")).alias("scale"), F.log10(backoff).alias("weight")), "contexts")
+        met = known.join(contexts.select("context", "scale", F.col("weight").alias("backoff")), "context").withColumn("chance", F.col("kept") * F.col("scale"))
+        level = materialize(met.select("key", "n", "chance", (F.log10("chance") - F.log10("before") - F.col("backoff")).alias("weight")), "levels")
+        none = F.lit(None).cast("double").alias("base")
+        parts += [contexts.select(F.col("context").alias("key"), "n", "weight", none), level.select("key", "n", "weight", none)]
+    weights = parts[0]
+    for part in parts[1:]:
+        weights = weights.unionByName(part)
+    before = [int(k.view(np.int64)[0]) for k in start_keys(order)[1:]]
+    start = weights.filter(F.col("key").isin(before)).agg(F.coalesce(F.sum("weight"), F.lit(0.0))).first()[0] if before else 0.0
+    return Katz(order, weights, start, float(np.log10(1 - mass * scale)), float(np.log10(1 / (total + distinct + 1))), total)
+
+
+def commonest(weights: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the commonest runs, about ``most`` rows at most, and per key its summed
+    ``weight``, ``base`` and whether it is a single word."""
+    level = F.floor(4 * F.log2("n")).cast("int")
+    left, least = most, None
+    for row in weights.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row["level"]
+    chosen = weights.filter(level >= least if least is not None else F.lit(False)).select("key").distinct()
+    # all rows of a chosen key, also those less common
+    rows = weights.join(F.broadcast(chosen), "key", "left_semi").groupBy("key").agg(F.sum("weight").alias("weight"), F.coalesce(F.sum("base"), F.lit(0.0)).alias("base"), F.count("base").alias("known")).toPandas().sort_values("key")
+    return rows["key"].to_numpy(np.int64), rows[["weight", "base", "known"]].to_numpy(np.float64).T.reshape(3, -1)
+
+
+PARTS = "row bigint, doc_id bigint, key bigint, times int, n_tokens bigint, n_known double, base double, score double"
+
+
+def score_texts(docs: DataFrame, model: Katz) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` per row of ``docs``.
 
-    A first pass scores what the carried counts cover and writes down, by bucket,
-    which other counts it needs; the buckets answer with sums per text.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    A text becomes one row with what the carried weights give, and one for each other
+    run in it, which looks up its weight."""
+    spark, order = docs.sparkSession, model.order
+    carried = spark.sparkContext.broadcast(commonest(model.weights, CARRIED))
     names = [part.split()[0] for part in PARTS.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values = carried.value
         for batch in (part for whole in batches for part in slices(whole, "text", SLICE)):
-            hashes, sizes = tokens(batch.column("text"))
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            keys, ids = pair_keys(hashes, m.words)
-            common = ids < len(m.words)
-            at, known = found(keys, m.pairs)
-            total = lambda flags, values=None: np.bincount(owner[flags], weights=values, minlength=len(sizes))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("row"), batch.column("doc_id"), *(pa.nulls(len(sizes), k) for k in kinds[2:5]), pa.array(sizes), pa.array(total(common).astype(np.int64)),
-                    pa.array(total(common, m.base_scores(m.word_counts[ids[common]]))), pa.array(total(known, m.pair_scores(keys[known], m.pair_counts[at[known]]))),
-                ],
-                names=names,
-            )
-            asked = []
-            for start, missing, values in ((0, ~common, hashes), (buckets, ~known, keys)):
-                wanted, texts = values[missing], owner[missing]
-                order = np.argsort(wanted, kind="stable")
-                wanted, texts = wanted[order], texts[order]
-                asked += [(start + b, sorted_run(wanted[at]), packed(texts[at])) for b, at in dealt(wanted, buckets)]
-            if asked:
-                first, n = batch.column("row")[0].as_py(), len(asked)
-                made = [pa.array(c, k) for c, k in zip(zip(*asked), kinds[2:5])]
-                yield pa.RecordBatch.from_arrays([pa.array([first] * n), pa.nulls(n, pa.int64()), *made, *(pa.nulls(n, k) for k in kinds[5:])], names=names)
-
-    def answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
-        m, out = shared.value, []
-        keys = read_run(counts["keys"][0].as_py()) if len(counts) else np.zeros(0, np.uint64)
-        values = unpacked(counts["counts"][0].as_py()).astype(np.int64) if len(counts) else np.zeros(0, np.int64)
-        for first, bucket, wanted, owners in zip(*(asked[c].to_pylist() for c in ("row", "bucket", "keys", "owners")), strict=True):
-            wanted = read_run(wanted)
-            texts, owner = np.unique(unpacked(owners).astype(np.int64), return_inverse=True)
-            at, known = found(wanted, keys)
-            n = np.where(known, values[at], 0) if len(values) else np.zeros(len(wanted), np.int64)
-            total = lambda weights: np.bincount(owner, weights=weights, minlength=len(texts))
-            zero = np.zeros(len(texts))
-            sums = (total(known), total(m.base_scores(n)), total(m.rare_scores(n))) if bucket < buckets else (zero, zero, total(m.pair_scores(wanted, n)))
-            out.append((first, packed(texts), np.stack(sums).tobytes()))
-        return pa.table([pa.array([r[i] for r in out], k) for i, k in enumerate((pa.int64(), pa.binary(), pa.binary()))], names=["row", "texts", "sums"])
-
-    def add_up(answers: pa.Table) -> pa.Table:
-        """Sums per text over all answers to one slice of texts."""
-        texts = [unpacked(t).astype(np.int64) for t in answers["texts"].to_pylist()]
-        sums = np.concatenate([np.frombuffer(s).reshape(3, -1) for s in answers["sums"].to_pylist()], axis=1)
-        row, at = np.unique(np.concatenate(texts), return_inverse=True)
-        known, base, score = (np.bincount(at, weights=s, minlength=len(row)) for s in sums)
-        return pa.table({"row": answers["row"][0].as_py() + row, "n_known": known.astype(np.int64), "base_score": base, "score": score})
+            sizes, found = runs(batch.column("text"), order)
+            owner, sums = np.repeat(np.arange(len(sizes)), sizes), np.zeros((3, len(sizes)))
+            row, doc_id = batch.column("row"), batch.column("doc_id")
+            for wanted, _ in found:
+                at = np.minimum(np.searchsorted(keys, wanted.view(np.int64)), max(len(keys) - 1, 0))
+                held = keys[at] == wanted.view(np.int64) if len(keys) else np.zeros(len(wanted), bool)
+                for total, value in zip(sums, values):
+                    total += np.bincount(owner[held], weights=value[at[held]], minlength=len(sizes))
+                wanted, texts = wanted[~held], owner[~held]
+                _, first, times = np.unique(mix(wanted + texts.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)), return_index=True, return_counts=True)
+                first_of = pa.array(texts[first])
+                columns = [row.take(first_of), doc_id.take(first_of), signed(wanted[first]), pa.array(times.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(first), pa.int64()), *[pa.nulls(len(first), pa.float64())] * 3], names=names)
+            # the row number stands for a key that no run has, so that these rows spread too
+            yield pa.RecordBatch.from_arrays([row, doc_id, row, pa.array(np.zeros(len(sizes), np.int32)), pa.array(sizes), pa.array(sums[2]), pa.array(sums[1]), pa.array(sums[0])], names=names)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("row", F.monotonically_increasing_id())
-    parts = materialize(rows.mapInArrow(local, PARTS), "text-scores")
-    runs = word_runs.unionByName(pair_runs.withColumn("bucket", F.col("bucket") + buckets))
-    asked = parts.filter("bucket is not null").select("row", "bucket", "keys", "owners")
-    answers = asked.groupBy("bucket").cogroup(runs.groupBy("bucket")).applyInArrow(answer, "row bigint, texts binary, sums binary")
-    answers = answers.groupBy("row").applyInArrow(add_up, "row bigint, n_known bigint, base_score double, score double")
-    sums = parts.filter("bucket is null").drop("bucket", "keys", "owners").unionByName(answers, allowMissingColumns=True)
-    return sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]).drop("row")
-
-
-def learn_and_score(docs: DataFrame, training: Column) -> DataFrame:
+    found = rows.mapInArrow(split, PARTS).join(model.weights.select("key", "weight", F.col("base").alias("own_base")), "key", "left")
+    added = lambda column, value: F.coalesce(F.sum(column), F.lit(0.0)) + F.coalesce(F.sum(F.col("times") * value), F.lit(0.0))
+    sums = found.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max("n_tokens").alias("n_tokens"),
+        added("n_known", F.when(F.col("own_base").isNotNull(), 1.0)).cast("bigint").alias("n_known"),
+        added("base", F.col("own_base")).alias("base"),
+        added("score", F.col("weight")).alias("score"),
+    )
+    unknown = F.col("n_tokens") - F.col("n_known")
+    return sums.select("doc_id", "n_tokens", "n_known", (F.col("base") + unknown * model.unknown_base).alias("base_score"), (F.col("score") + unknown * model.unknown + model.start).alias("score"))
+
+
+def learn_and_score(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
     """Learn from the rows where ``training`` holds and score all rows.
 
     Columns: ``doc_id``, ``n_tokens`` (words and one end mark), ``n_known`` (seen in
@@ -326,10 +222,8 @@ def learn_and_score(docs: DataFrame, training: Column) -> DataFrame:
     texts are an end mark only.  Repeated rows are scored, and counted, each.
     """
     texts = docs.filter(training).select(F.coalesce("text", F.lit("")).alias("text"))
-    size = texts.agg(F.coalesce(F.sum(F.length("text") + 6), F.lit(0))).first()[0]
-    buckets = int(1 + size // 6 // BUCKET_TOKENS)
-    model, word_runs, pair_runs = fit(texts, buckets)
-    return score_texts(docs, model, word_runs, pair_runs, buckets).withColumn("train_tokens", F.lit(model.total).cast("bigint"))
+    model = weigh(count_runs(texts, order), order)
+    return score_texts(docs, model).withColumn("train_tokens", F.lit(model.total).cast("bigint"))
 
 
 def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The methods against brute force, exact round trips and known sums, on made-up texts."""
 
+import collections
+import math
 import random
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stratalink.llm import components, decontaminate, language_id, mixing, near_copies, ngram_model, pseudonyms, signatures, token_counts, toxicity
 from stratalink.llm.texts import SPACED, Words
@@ -108,17 +111,48 @@ def test_signatures_estimate_weighted_similarity():
     assert (prints[0] == prints[2]).all()
 
 
-def test_context_probabilities_sum_to_one(spark):
-    texts = spark.createDataFrame([(made_up(i, 60, 25),) for i in range(30)] + [("once only",)], "text string")
-    model, _, pair_runs = ngram_model.fit(texts, 2)
-    counts = {}
-    for row in pair_runs.collect():
-        counts |= dict(zip(ngram_model.read_run(row["keys"]).tolist(), ngram_model.unpacked(row["counts"]).tolist()))
-    classes = len(model.words) + 1
-    for context in range(classes - 1):
-        keys = np.array([context << int(ngram_model.SHIFT) | w for w in range(classes)], dtype=np.uint64)
-        n = np.array([counts.get(k, 0) for k in keys.tolist()])
-        assert (10 ** model.pair_scores(keys, n)).sum() == pytest.approx(1)
+def plain_katz(texts: list[str], order: int):
+    """log10 of a text's probability, by the recursion from long contexts to short ones."""
+    padded = lambda text: ["<s>"] * (order - 1) + text.split() + ["</s>"]
+    counts = collections.Counter(tuple(t[i - k : i + 1]) for t in map(padded, texts) for i in range(order - 1, len(t)) for k in range(order))
+    factor = {}
+    for size in range(1, order + 1):
+        factor[size] = ngram_model.discounts(collections.Counter(n for run, n in counts.items() if len(run) == size))
+    kept = {run: n * (factor[len(run)][n - 1] if n <= ngram_model.DISCOUNTED else 1) for run, n in counts.items()}
+    after = collections.defaultdict(list)
+    for run in counts:
+        after[run[:-1]].append(run)
+    words = after[()]
+
+    def chance(run):
+        seen = after[run[:-1]]
+        n, mass = sum(counts[r] for r in seen), sum(kept[r] for r in seen)
+        share = min(mass / n, n / (n + 1)) if n else 0
+        if run in counts:
+            return kept[run] * share / mass
+        if len(run) == 1:
+            return 1 - share
+        return (1 - share) * chance(run[1:]) / (1 - sum(chance(r[1:]) for r in seen))
+
+    def score(text):
+        t = padded(text)
+        return sum(math.log10(chance(tuple(t[i - order + 1 : i + 1]))) for i in range(order - 1, len(t)))
+
+    return words, chance, score
+
+
+@pytest.mark.parametrize("order, carried", [(1, 1 << 18), (2, 0), (3, 30), (3, 1 << 18), (4, 0)])
+def test_model_scores_follow_the_recursion(spark, monkeypatch, order, carried):
+    monkeypatch.setattr(ngram_model, "CARRIED", carried)
+    learnt = [made_up(i, 40, 12) for i in range(20)] + ["", "w1"]
+    texts = [*learnt, *[made_up(i, 30, 14) for i in range(50, 60)], "never seen", "w1 w2 unseen w3 w1 w2"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in ngram_model.learn_and_score(docs, F.col("doc_id") < len(learnt), order).collect()}
+    words, chance, score = plain_katz(learnt, order)
+    assert scores == {i: pytest.approx(score(t)) for i, t in enumerate(texts)}
+    for context in [("w1",), ("w3",), ("w1", "w2"), ("w5", "w5")]:
+        context = context[: order - 1]
+        assert sum(chance((*context, *w)) for w in words) + chance((*context, "unseen")) == pytest.approx(1)
 
 
 def test_pseudonyms_are_a_permutation():
