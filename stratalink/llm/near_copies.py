@@ -21,6 +21,8 @@ from stratalink.llm.texts import text_buffers
 from stratalink.sinks.lake import materialize
 
 SEED = 42
+#: Fingerprints with one segment in common that are still compared each with each.
+CROWD = 256
 
 
 def fingerprints(column: pa.Array, shingle: int) -> np.ndarray:
@@ -51,26 +53,55 @@ def add_fingerprint(docs: DataFrame, shingle: int, keep: list[str] | None = None
     return add_columns(docs, "simhash bigint", lambda column: [fingerprints(column, shingle)], keep=keep)
 
 
+def segment(at: int, size: int) -> str:
+    return f"(shiftrightunsigned(simhash, {at}) & {(1 << size) - 1 if size < 64 else -1}L)"
+
+
+def split_crowds(cuts: list[tuple[int, int]], near: bool) -> str:
+    """SQL array of the ``piece``s into which a fingerprint's other segments fall, given the crowded
+    segment ``part``: as many pieces as there are segments.  With ``near``, each also one bit apart."""
+    cases = []
+    for i in range(len(cuts)):
+        (at, size), *rest = [c for j, c in enumerate(cuts) if j != i]
+        pieces = [segment(*c) for c in [(at, size // 2), (at + size // 2, size - size // 2), *rest]]
+        widths = [size // 2, size - size // 2, *[c[1] for c in rest]]
+        beside = lambda v, w: f"concat(array({v}), transform(sequence(0, {w - 1}), b -> {v} ^ shiftleft(1L, b)))"
+        rows = [f"struct({k} AS piece, {beside(v, w) if near else v} AS own)" for k, (v, w) in enumerate(zip(pieces, widths))]
+        cases.append(f"WHEN {i} THEN array({', '.join(rows)})")
+    return f"CASE part {' '.join(cases)} END"
+
+
 def links(prints: DataFrame, most_bits: int) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct fingerprints (column ``simhash``) at most ``most_bits`` apart.
 
     With ``most_bits // 2 + 1`` segments, some segment differs in at most one
     bit.  Of two segments one bit apart only the one with the bit unset asks.
+
+    Many variants of one template may share a segment.  Such a crowd is not compared
+    each with each: its other bits are cut into as many pieces, of which again one
+    differs in at most one bit, and only fingerprints that meet there too are compared.
     """
     parts = most_bits // 2 + 1
     width = 64 // parts
     cuts = [(i * width, width if i < parts - 1 else 64 - i * width) for i in range(parts)]
-    segment = lambda at, size: f"shiftrightunsigned(simhash, {at}) & {(1 << size) - 1 if size < 64 else -1}L"
     entries = ", ".join(f"struct({i} AS part, {segment(*c)} AS value)" for i, c in enumerate(cuts))
     flips = ", ".join(
         f"struct({i} AS part, concat(array({segment(*c)}), transform(filter(sequence(0, {c[1] - 1}), b -> shiftrightunsigned({segment(*c)}, b) & 1L = 0),"
         f" b -> ({segment(*c)}) | shiftleft(1L, b))) AS near)"
         for i, c in enumerate(cuts)
     )
-    index = prints.selectExpr("simhash AS b", f"inline(array({entries}))")
-    asked = prints.selectExpr("simhash AS a", f"inline(array({flips}))").selectExpr("a", "part", "posexplode(near) AS (flip, value)")
-    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits
-    return asked.join(index, ["part", "value"]).filter(close & ((F.col("flip") > 0) | (F.col("a") < F.col("b")))).select("a", "b")
+    index = prints.selectExpr("simhash", f"inline(array({entries}))")
+    asked = prints.selectExpr("simhash", f"inline(array({flips}))").selectExpr("simhash", "part", "posexplode(near) AS (flip, value)")
+    close = (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits) & ((F.col("flip") > 0) | (F.col("a") < F.col("b")))
+    segments, named = ["part", "value"], lambda df, name: df.withColumnRenamed("simhash", name)
+    crowds = materialize(index.groupBy(*segments).count().filter(F.col("count") > CROWD).select(*segments), "crowds")
+    if parts == 1 or crowds.isEmpty():
+        return named(asked, "a").join(named(index, "b"), segments).filter(close).select("a", "b")
+    usual = named(asked, "a").join(named(index.join(crowds, segments, "left_anti"), "b"), segments).filter(close).select("a", "b")
+    held = index.join(crowds, segments, "left_semi").selectExpr("simhash AS b", *segments, f"inline({split_crowds(cuts, near=False)})")
+    wanted = asked.join(crowds, segments, "left_semi").selectExpr("simhash AS a", "flip", *segments, f"inline({split_crowds(cuts, near=True)})")
+    wanted = wanted.select("a", "flip", *segments, "piece", F.explode("own").alias("own"))
+    return usual.unionByName(wanted.join(held, [*segments, "piece", "own"]).filter(close).select("a", "b").distinct())
 
 
 def classes(prints: DataFrame, most_bits: int) -> DataFrame:
@@ -78,9 +109,7 @@ def classes(prints: DataFrame, most_bits: int) -> DataFrame:
     the smallest doc_id that its fingerprint reaches over links.
 
     Equal fingerprints meet in a map-side aggregation before any join, so a
-    large group of copies costs one row.  Distinct fingerprints that share a
-    whole segment are few whatever the input: they would have to differ widely
-    elsewhere.
+    large group of copies costs one row.
     """
     groups = materialize(prints.groupBy("simhash").agg(F.min("doc_id").alias("least")), "fingerprints")
     reached = components(links(groups, most_bits)).withColumnRenamed("node", "simhash")

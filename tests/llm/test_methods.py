@@ -155,6 +155,20 @@ def test_model_scores_follow_the_recursion(spark, monkeypatch, order, carried):
         assert sum(chance((*context, *w)) for w in words) + chance((*context, "unseen")) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("most_bits", [3, 5])
+@pytest.mark.parametrize("crowd", [2, 256])
+def test_links_within_crowds(spark, monkeypatch, most_bits, crowd):
+    """Fingerprints of which many share a half, against all pairs."""
+    monkeypatch.setattr(near_copies, "CROWD", crowd)
+    r = random.Random(most_bits)
+    roots = [r.getrandbits(64) for _ in range(4)]
+    prints = {root ^ sum(1 << b for b in r.sample(range(low, high), r.randrange(5))) for root in roots for low, high in ((0, 32), (32, 64), (0, 64)) for _ in range(60)}
+    signed = [p - (p >> 63 << 64) for p in prints]
+    found = near_copies.links(spark.createDataFrame([(p,) for p in signed], "simhash bigint"), most_bits).collect()
+    expected = {frozenset((a, b)) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= most_bits}
+    assert {frozenset(p) for p in found} == expected and len(expected) > 300
+
+
 def test_pseudonyms_are_a_permutation():
     key = b"test key"
     for size in (2, 10, 97, 1000):
