@@ -24,6 +24,8 @@ _CODES[ord("A") : ord("Z") + 1] = _CODES[ord("a") : ord("z") + 1]  # capitals ha
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _MASK = (1 << 64) - 1
+#: Bytes of the UTF-8 character that a byte opens.
+_WIDTHS = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
 
 
 def byte_flags(separators: str) -> np.ndarray:
@@ -118,11 +120,10 @@ class Words:
 
     def reach(self, most: int) -> np.ndarray:
         """Where the first ``most`` characters of each word end."""
-        if self.data.size == 0 or self.data.max() < 0x80:
-            return np.minimum(self.ends, self.starts + most)
-        opens = (self.data & 0xC0) != 0x80  # bytes that open a character
-        places = np.append(np.flatnonzero(opens), np.full(most, len(self.data)))
-        return np.minimum(self.ends, places[np.cumsum(opens)[self.starts] - 1 + most])
+        at = self.starts
+        for _ in range(most if len(at) else 0):
+            at = np.minimum(self.ends, at + _WIDTHS[self.data[np.minimum(at, len(self.data) - 1)]])
+        return at
 
     def hashes(self, most: int | None = None) -> np.ndarray:
         """64-bit hash per word, the same in every process; A-Z count as a-z.
