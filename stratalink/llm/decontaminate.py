@@ -101,38 +101,46 @@ def fingerprints(column: pa.Array, sizes: list[int], wanted: np.ndarray | None,
     return [counts, pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(counts) + 1)).astype(np.int32), rows)]
 
 
+def extended(prints: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, and every passage that holds the fingerprint: its words ``start`` to
+    ``stop`` and a hash of them (``passage``).  A short item is one passage."""
+    around = f"transform(sequence(0, {REACH}), i -> struct(at + i - {REACH} AS start, at + i + {GRAM - 1} AS stop, xxhash64(size, slice(around, i + 1, {PASSAGE})) AS passage))"
+    whole = "array(struct(at AS start, at - size - 1 AS stop, xxhash64(size, gram) AS passage))"
+    return prints.select(*columns, "gram", F.expr(f"inline(if(size < 0, {whole}, {around}))"))
+
+
 def matches(prints: DataFrame, items: DataFrame) -> DataFrame:
-    """``row``, ``item_id`` and the covered words ``start`` to ``stop`` for every real match."""
-    left = prints.select("row", F.inline("prints"))
-    right = items.select("item_id", F.inline("prints")).select("item_id", "gram", "size", F.col("around").alias("other"))
-    same = lambda i: F.element_at("around", i) == F.element_at("other", i)
-
-    def extent(places: list[int]) -> F.Column:
-        """How many of the places agree before the first that does not."""
-        out = F.lit(len(places))
-        for n in reversed(range(len(places))):
-            out = F.when(same(places[n]), out).otherwise(n)
-        return out
-
-    # surroundings hold REACH words before the fingerprint, its own, and REACH words after it
-    before, after = extent(list(range(REACH, 0, -1))), extent(list(range(PASSAGE + 1, PASSAGE + REACH + 1)))
-    joined = left.join(right, ["gram", "size"]).select("row", "item_id", "at", "size", before.alias("before"), after.alias("after"))
-    short = F.col("size") < 0
-    return joined.filter(short | (F.col("before") + F.col("after") >= REACH)).select(
-        "row",
-        "item_id",
-        F.when(short, F.col("at")).otherwise(F.col("at") - F.col("before")).alias("start"),
-        F.when(short, F.col("at") - F.col("size") - 1).otherwise(F.col("at") + GRAM - 1 + F.col("after")).alias("stop"),
-    )
+    """Per ``__row`` of ``prints`` with a benchmark passage: the words covered (``spans``, ``n_hit``)
+    and the items (``items``, ``n_items``, ``items_sha256``).
+
+    Fingerprints that documents and items share are extended to the passages around
+    them, and these are looked up among the items' distinct passages.  So a phrase that many
+    items hold costs a document no more than any other.  Item ids are attached last, once for
+    all documents with the same passages.
+    """
+    own = items.select("item_id", F.inline("prints"))
+    shared = prints.select("__row", F.inline("prints")).join(own.select("gram", "size").distinct(), ["gram", "size"], "left_semi")
+    held = extended(own, "item_id").select("item_id", "gram", "passage").distinct()
+    found = extended(shared, "__row").join(held.select("gram", "passage").distinct(), ["gram", "passage"])
+    found = found.groupBy("__row").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"), F.array_sort(F.collect_set("passage")).alias("passages"))
+    found = materialize(found.withColumn("alike", F.sha2(F.array_join(F.col("passages").cast("array<string>"), ","), 256)), "hits")
+    names = found.select("alike", "passages").dropDuplicates(["alike"]).select("alike", F.explode("passages").alias("passage"))
+    names = names.join(held.select("passage", "item_id").distinct(), "passage").groupBy("alike").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    names = names.select("*", F.size("items").cast("bigint").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"))
+    # spans come in order, so each adds its words beyond the furthest one so far
+    covered = "aggregate(spans, struct(0L AS n, -1 AS last), (a, s) -> struct(a.n + greatest(0, s.stop - greatest(a.last, s.start - 1)) AS n, greatest(a.last, s.stop) AS last), a -> a.n)"
+    return found.join(names, "alike").select("__row", "spans", F.expr(covered).alias("n_hit"), "items", "n_items", "items_sha256")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFrame:
-    """Per document ``n_words``, ``n_hit`` (words inside a benchmark passage), ``n_items``,
-    ``items_sha256`` (of the matching item_ids as text, sorted, comma-joined) and ``contaminated``.
+    """Columns ``keep`` and, per document, ``n_words``, ``n_hit`` (words inside a benchmark passage),
+    ``n_items``, ``items_sha256`` (of the matching item_ids as text, sorted, comma-joined),
+    ``contaminated``, ``items`` (these ids) and ``spans`` (``start`` and ``stop`` of every passage, by
+    word number from 0; they overlap where an item's text goes on).
 
     An item of fewer than ten words is one passage; items without words, or
-    without an item_id, are left out.  Null texts have no words.  Repeated rows
-    get equal results.  Only a fixed-size filter of the items' fingerprints is
+    without an item_id, are left out.  Null texts have no words, and no items or spans (null).
+    Repeated rows get equal results.  Only a fixed-size filter of the items' fingerprints is
     sent to every task; the fingerprints themselves meet in a join, so neither
     side's size is bounded.
     """
@@ -144,28 +152,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -
     wanted[low.toPandas()["low"].to_numpy(np.int64)] = True
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
     prints = add_columns(docs, f"n_words bigint, prints {PRINTS}", lambda column: fingerprints(column, sizes, np.unpackbits(shared.value).view(bool), 0), keep=keep)
-    prints = materialize(prints.withColumn("row", F.monotonically_increasing_id()), "passages")
-    words = F.expr("size(array_distinct(flatten(transform(spans, s -> sequence(s.start, s.stop)))))")
-    hits = (
-        matches(prints.filter(F.size("prints") > 0), items)
-        .groupBy("row")
-        .agg(F.collect_set(F.struct("start", "stop")).alias("spans"), F.collect_set(F.col("item_id").cast("string")).alias("items"))
-        .select("row", words.cast("bigint").alias("n_hit"), F.array_sort("items").alias("items"))
-    )
+    prints = materialize(prints.withColumn("__row", F.monotonically_increasing_id()), "passages")
+    hits = matches(prints.filter(F.size("prints") > 0), items)
     zero = F.lit(0).cast("bigint")
-    return prints.drop("prints").join(hits, "row", "left").select(
+    return prints.drop("prints").join(hits, "__row", "left").select(
         *[quoted(c) for c in keep],
         "n_words",
         F.coalesce("n_hit", zero).alias("n_hit"),
-        F.coalesce(F.size("items").cast("bigint"), zero).alias("n_items"),
-        F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
+        F.coalesce("n_items", zero).alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("items_sha256"),
         F.col("n_hit").isNotNull().alias("contaminated"),
+        "items",
+        "spans",
     )
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
-    return find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), ["doc_id"])
+    return find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), ["doc_id"]).drop("items", "spans")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -123,23 +123,50 @@ def hash_of(text: str) -> int:
 
 
 def phrases(model: Languages, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Phrases per language and text.  Texts are parsed in blocks of ``BLOCK`` bytes side
-    by side; a phrase ends with its block, so each block adds one phrase at most."""
+    """Phrases per language and text.
+
+    Texts are cut into blocks of ``BLOCK`` bytes that are parsed side by side: first each from
+    the start of a phrase, then from where the block before it ended.  The two parses
+    nearly always meet within the block.  Where they don't, as in a text that repeats on end,
+    the blocks after it are parsed in turn, until the parse meets an earlier one.
+    """
     data, offsets = squeezed(data, offsets)
     sizes = np.diff(offsets)
     blocks = -(-sizes // BLOCK)
     first = np.concatenate(([0], np.cumsum(blocks)))
     grid = np.zeros(first[-1] * BLOCK, dtype=np.int32)
     grid[np.arange(len(data)) + np.repeat(first[:-1] * BLOCK - offsets[:-1], sizes)] = model.symbols[data]
-    columns = np.ascontiguousarray(grid.reshape(-1, BLOCK).T)
-    state = np.repeat(model.starts[:, None], first[-1], axis=1)
-    ended = np.ones(state.shape, dtype=np.int32)
-    for symbols in columns:
-        step = model.steps[state + symbols]
-        ended += step & 1
-        state = step >> 1
+    grid = grid.reshape(-1, BLOCK)
+
+    def parse(state: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases that end in each block, and the state after it."""
+        ended = np.zeros(state.shape, dtype=np.int32)
+        for symbols in np.ascontiguousarray(rows.T):
+            step = model.steps[state + symbols]
+            ended += step & 1
+            state = step >> 1
+        return ended, state
+
+    start = np.repeat(model.starts[:, None], len(grid), axis=1)
+    ended, after = parse(start, grid)
+    later = np.ones(len(grid) + 1, dtype=bool)
+    later[first] = False
+    again = np.flatnonzero(later)
+    start[:, again] = after[:, again - 1]
+    ended[:, again], after[:, again] = parse(start[:, again], grid[again])
+    for k, i in zip(*np.nonzero(start[:, again] != after[:, again - 1])):
+        i = again[i]
+        while later[i] and start[k, i] != after[k, i - 1]:
+            start[k, i] = state = int(after[k, i - 1])
+            ended[k, i] = 0
+            for symbol in grid[i].tolist():
+                step = int(model.steps[state + symbol])
+                ended[k, i] += step & 1
+                state = step >> 1
+            after[k, i] = state
+            i += 1
     total = np.concatenate([np.zeros((len(model.names), 1), np.int64), np.cumsum(ended, axis=1, dtype=np.int64)], axis=1)
-    return total[:, first[1:]] - total[:, first[:-1]]
+    return total[:, first[1:]] - total[:, first[:-1]] + (sizes > 0)
 
 
 def identify(docs: DataFrame, model: Languages, keep: list[str] | None = None) -> DataFrame:

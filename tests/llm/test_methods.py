@@ -224,6 +224,42 @@ def test_languages_on_held_out_text(spark):
     assert all(r.lang == r.lang_pred for r in language_id.identify(tests, model).collect())
 
 
+def test_phrases_match_a_plain_parse(spark):
+    """Phrase counts against a search for the longest match, also for texts that repeat on end."""
+    r = random.Random(8)
+    speak = lambda letters, n: "".join(r.choices(letters + " ", k=n))
+    learnt = {"aa": speak("abcd", 290), "bb": speak("cdef", 290), "cc": "ab" * 140}
+    model = language_id.learn_languages(spark.createDataFrame([(t, k) for k, t in learnt.items()], "text string, lang string"))
+    samples = {k: language_id.squeezed(np.frombuffer(f"{t} ".encode(), np.uint8), np.array([0, len(t) + 1]))[0].tobytes().decode() for k, t in learnt.items()}
+    texts = ["", "a", *[speak("abcdefg", n) for n in (255, 256, 257, 900, 5000)], "ab" * 3000, "abcde" * 700, "x" * 600]
+
+    def plain(text, sample):
+        count, phrase = int(bool(text)), ""
+        for letter in text:
+            phrase += letter
+            if phrase not in sample:
+                count, phrase = count + 1, letter if letter in sample else ""
+        return count
+
+    data, offsets = language_id.squeezed(np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)]))
+    squeezed = [data[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:])]
+    assert language_id.phrases(model, data, offsets).tolist() == [[plain(t, samples[k]) for t in squeezed] for k in model.names]
+
+
+def test_a_phrase_of_many_items(spark):
+    """Each item goes on differently after one phrase; documents that hold only the phrase match all
+    items, or none if it is shorter than a passage."""
+    for size, expected in ((12, 300), (8, 1)):
+        phrase = " ".join(f"same{i}" for i in range(size))
+        items = spark.createDataFrame([(i, f"{phrase} {made_up(i, 9, 900)}") for i in range(300)], "item_id bigint, text string")
+        rows = [(i, f"x {phrase} {made_up(i, 9, 900) if i == 7 else f'y{i}'}", "mine") for i in range(300)]
+        found = decontaminate.find_contamination(spark.createDataFrame(rows, "doc_id bigint, text string, row string"), items, ["doc_id", "row"])
+        found = {r.doc_id: r for r in found.collect()}
+        assert found[7].n_items == expected and found[7].n_hit == size + 9 and found[7].row == "mine"
+        assert {(r.n_items, r.n_hit) for i, r in found.items() if i != 7} == {(300, 12) if size == 12 else (0, 0)}
+        assert found[7].spans[0].start == 1 and ("7" in found[7].items)
+
+
 def test_raking_meets_the_margins():
     cells = pd.DataFrame({"a": list("xxyy"), "b": list("pqpq"), "tokens": [500, 100, 200, 200]})
     chance = mixing.rake(cells, {"a": {"x": 0.5, "y": 0.5}, "b": {"p": 0.5, "q": 0.5}}, 0.3)
