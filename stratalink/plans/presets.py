@@ -113,22 +113,6 @@ DELIVERY_SCHEMA = T.StructType(
 )
 DELIVERY_COLUMNS = [f.name for f in DELIVERY_SCHEMA.fields]
 
-# Column types of the delivery table in a relational database.
-DELIVERY_SQL_TYPES = {
-    "cnpj": "VARCHAR(20)",
-    "nome": "VARCHAR(255)",
-    "segmento": "VARCHAR(100)",
-    "match_percent": "VARCHAR(32)",
-    **{s: "DOUBLE" for s in SCORES},
-    "ano": "INT",
-    "trimestre": "VARCHAR(16)",
-    "categoria": "VARCHAR(255)",
-    "tipo": "VARCHAR(255)",
-    "indice": "VARCHAR(255)",
-    "total_reclamacoes": "INT",
-    "total_clientes": "INT",
-}
-
 # --- delivered file families ------------------------------------------------
 
 # Families for the raw layer, tested in this order: registry listings (tab,

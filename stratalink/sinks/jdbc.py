@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 Execute = Callable[[Sequence[str]], None]
 
@@ -24,11 +25,14 @@ def quote_ident(name: str, quote: str = "`") -> str:
 
 
 def create_database_sql(database: str) -> str:
-    """Database created if absent, case- and accent-insensitive."""
-    return (
-        f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)} "
-        "CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_ai_ci"
-    )
+    """Database created if absent, with the server's own character rules."""
+    return f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}"
+
+
+def column_types(schema: T.StructType) -> dict[str, str]:
+    """Database column types for rows of ``schema``.  Text has no width, so no value is cut."""
+    names = {T.StringType: "TEXT", T.IntegerType: "INTEGER", T.LongType: "BIGINT", T.DoubleType: "DOUBLE PRECISION", T.TimestampType: "TIMESTAMP"}
+    return {f.name: names[type(f.dataType)] for f in schema}
 
 
 def refresh_table_sql(

@@ -1,17 +1,18 @@
 """Database set-up statements, checked as text (no database is started)."""
 
-from stratalink.plans.presets import DELIVERY_SQL_TYPES
+from stratalink.plans.presets import DELIVERY_SCHEMA
 from stratalink.sinks import jdbc
 
 
 def test_refresh_statements():
-    drop, create = jdbc.refresh_table_sql("delivery_bancos", DELIVERY_SQL_TYPES)
+    types = jdbc.column_types(DELIVERY_SCHEMA)
+    drop, create = jdbc.refresh_table_sql("delivery_bancos", types)
     assert drop == "DROP TABLE IF EXISTS `delivery_bancos`"
     assert create.startswith("CREATE TABLE `delivery_bancos` (")
     assert "`id` BIGINT NOT NULL AUTO_INCREMENT PRIMARY KEY" in create
     assert "`created_at` TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP" in create
-    assert "`cnpj` VARCHAR(20) NULL" in create and "`total_clientes` INT NULL" in create
-    assert create.count("NULL") >= len(DELIVERY_SQL_TYPES)
+    assert "`cnpj` TEXT NULL" in create and "`geral` DOUBLE PRECISION NULL" in create and "`total_clientes` INTEGER NULL" in create
+    assert create.count("NULL") >= len(types)
 
 
 def test_quoting_and_text_tables():
