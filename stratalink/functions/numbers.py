@@ -16,6 +16,10 @@ from stratalink.functions.columns import as_column
 # fraction.  No exponent, no thousands separator, no NaN/Infinity.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
+# A number as people write it: optional sign, digits, which points may group by threes,
+# and an optional fraction after a point or comma.  As many groups as fit are read.
+WRITTEN_NUMBER = r"([+-]?)([0-9]{1,3}(?:\.[0-9]{3})*|[0-9]+)(?:[.,]([0-9]+))?"
+
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
@@ -37,6 +41,19 @@ def decimal_plain(c: Column | str) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
+def written_number(c: Column | str, whole: bool = False) -> Column:
+    """The number that a text stands for to its reader, as a double.
+
+    ``1.234`` is 1234, ``9.841.0`` is 9841, and ``3.8`` and ``3,8`` are both 3.8: unlike the
+    conversions of the trusted tables, this reads each text by itself.  ``whole`` drops the
+    fraction.  Other text gives null.
+    """
+    t = F.trim(as_column(c))
+    part = lambda i: F.regexp_extract(t, f"^{WRITTEN_NUMBER}\\z", i)
+    number = F.concat(part(1), F.replace(part(2), F.lit("."), F.lit("")), *([] if whole else [F.lit("."), part(3), F.lit("0")]))
+    return F.when(t.rlike(f"^{WRITTEN_NUMBER}\\z"), number.try_cast("double"))
+
+
 def lenient_int(c: Column | str) -> Column:
     """Read integers the way a lenient (non-ANSI) cast does.
 

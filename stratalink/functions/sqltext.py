@@ -7,6 +7,8 @@ after the tables), next to the query's Spark code.  The expressions mirror
 
 from __future__ import annotations
 
+from stratalink.functions.numbers import WRITTEN_NUMBER
+
 PLAIN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 
 
@@ -35,6 +37,12 @@ def lenient_int(x: str) -> str:
     )
 
 
+def written_number(x: str, whole: bool = False) -> str:
+    t, part = f"trim({x})", lambda i: f"regexp_extract(trim({x}), '^{WRITTEN_NUMBER}$', {i})"
+    fraction = "" if whole else f" || '.' || {part(3)} || '0'"
+    return f"(CASE WHEN regexp_full_match({t}, '{WRITTEN_NUMBER}') THEN TRY_CAST({part(1)} || replace({part(2)}, '.', ''){fraction} AS DOUBLE) END)"
+
+
 def quarter(x: str) -> str:
     return f"(CASE WHEN substr({x}, 1, 1) IN ('1', '2', '3', '4') THEN CAST(substr({x}, 1, 1) AS INTEGER) END)"
 

@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratalink.functions import sqltext as q
 from stratalink.functions.columns import quoted
-from stratalink.functions.numbers import decimal_ptbr, lenient_int
+from stratalink.functions.numbers import decimal_ptbr, lenient_int, written_number
 from stratalink.plans.presets import RAW_SCORE_COLUMNS, SCORES
 from stratalink.sources.tables import read_table
 
@@ -116,3 +117,54 @@ def parse_failures(tables: dict[str, DataFrame]) -> DataFrame:
 
 def number_parse_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_failures({t: read_table(spark, tables_dir, t) for t in CHECKED_DECIMALS})
+
+
+def number_changes(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per checked column and delivered file: the texts that a reader takes for a number, those
+    whose number the trusted conversion changes or loses, and the totals before and after.
+
+    A conversion goes by one rule per column, so ``1.234`` complaints become 1 and a score of ``3.8``
+    becomes 38 without any failure.  Each table is read once and shuffles one row per task and file.
+    """
+    parts = []
+    for table, df in tables.items():
+        checks = [(c, decimal_ptbr, False) for c in CHECKED_DECIMALS.get(table, [])]
+        checks += [(c, lenient_int, True) for c in CHECKED_INTEGERS.get(table, [])]
+        values = [F.struct(written_number(quoted(c), whole).alias("w"), conv(quoted(c)).cast("double").alias("c")).alias(c) for c, conv, whole in checks]
+        w, c = (lambda name: F.col(f"`{name}`.w")), (lambda name: F.when(F.col(f"`{name}`.w").isNotNull(), F.col(f"`{name}`.c")))
+        measures = [
+            F.struct(
+                F.lit(name).alias("column"),
+                F.count(w(name)).alias("written"),
+                F.count(F.when(w(name) != c(name), 1)).alias("changed"),
+                F.count(F.when(w(name).isNotNull() & c(name).isNull(), 1)).alias("lost"),
+                F.sum(w(name)).alias("written_total"),
+                F.sum(c(name)).alias("converted_total"),
+            )
+            for name, *_ in checks
+        ]
+        per_file = df.select("data_file", *values).groupBy("data_file").agg(F.array(*measures).alias("columns"))
+        parts.append(per_file.select(F.lit(table).alias("table"), "data_file", F.explode("columns").alias("m")))
+    found = _union(parts).filter("m.written > 0")
+    return found.select("table", "m.column", "data_file", "m.written", "m.changed", "m.lost", "m.written_total", "m.converted_total")
+
+
+def silent_number_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return number_changes({t: read_table(spark, tables_dir, t) for t in CHECKED_DECIMALS})
+
+
+def _changes_sql(table: str, column: str, whole: bool) -> str:
+    converted = q.lenient_int(column) if whole else q.decimal_ptbr(column)
+    return f"""
+SELECT '{table}' AS "table", '{column}' AS "column", data_file, count(*) AS written, count(*) FILTER (w <> c) AS changed,
+       count(*) FILTER (c IS NULL) AS lost, sum(w) AS written_total, sum(c) AS converted_total
+FROM (SELECT data_file, {q.written_number(column, whole)} AS w, CAST({converted} AS DOUBLE) AS c FROM {table}) t
+WHERE w IS NOT NULL GROUP BY data_file"""
+
+
+SILENT_NUMBER_CHANGES_SQL = " UNION ALL ".join(
+    _changes_sql(table, column, whole)
+    for checked, whole in ((CHECKED_DECIMALS, False), (CHECKED_INTEGERS, True))
+    for table, columns in checked.items()
+    for column in columns
+)
