@@ -252,3 +252,10 @@ def test_components_long_chain_and_hub(spark):
     got = {r.node: r.label for r in linkage.connected_components(edges).collect()}
     expected = _union_find_components(chain + star + [("lone", "lone")])
     assert got == expected
+
+
+def test_name_pairs_are_never_broadcast(spark, capsys):
+    banks, rated = (spark.createDataFrame([("ALFA BETA",)], "nome string") for _ in range(2))
+    ratings.candidate_name_pairs(banks, rated).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
