@@ -131,11 +131,12 @@ def payload_value(value: Column, f: Field) -> Column:
 def conform_payloads(routed: DataFrame, contract: Contract, keep: tuple[str, ...] = ("id",)) -> DataFrame:
     """Columns ``keep`` and the contract's of landed rows with their ``payload``, a map of JSON values.
 
-    Which key feeds which column is found once per distinct list of keys."""
+    Which key feeds which column is found once per distinct list of keys.  These are few, one
+    per header layout, and go to the rows: dealt by layout, most rows would meet in one task."""
     keyed = routed.withColumn("keys", F.map_keys("payload"))
     layouts = keyed.select("keys").distinct().withColumn("places", feeding_places(F.col("keys"), contract))
     values = F.map_values("payload")
-    return keyed.join(layouts, "keys").select(*keep, *[payload_value(F.get(values, F.get("places", i) - 1), f).alias(f.name) for i, f in enumerate(contract.fields)])
+    return keyed.join(F.broadcast(layouts), "keys").select(*keep, *[payload_value(F.get(values, F.get("places", i) - 1), f).alias(f.name) for i, f in enumerate(contract.fields)])
 
 
 def conform_landed(spark: SparkSession, landing: DataFrame, lake: Lake) -> DataFrame:

@@ -11,6 +11,7 @@ from filesref import family_files, safe_names, split_fields, unquote
 from pyspark.sql import functions as F
 
 from stratalink.plans import by_header, intake
+from stratalink.plans.presets import BANKS
 from stratalink.sinks.lake import Lake
 
 # Header names, made safe, that feed each trusted complaint column.
@@ -161,3 +162,11 @@ def test_types_of_long_integers(spark):
     assert dict(intake.with_inferred_types(df).dtypes) == {"a": "int", "b": "double", "c": "double", "d": "string"}
     assert [r.b for r in intake.with_inferred_types(df).collect()] == [1e20, 1.0]
     assert {r.column: r.type for r in intake.infer_types(df).collect()}["b"] == "bigint"
+
+
+def test_rows_of_one_header_layout_do_not_meet_in_one_task(spark, capsys):
+    rows = spark.createDataFrame([(1, '{"CNPJ": "1", "Nome": "A", "Segmento": "S1"}')], "id bigint, raw_data string")
+    payloads = rows.select("id", F.from_json("raw_data", "map<string, variant>").alias("payload"))
+    by_header.conform_payloads(payloads.repartition(2), BANKS).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
