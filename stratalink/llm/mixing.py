@@ -21,8 +21,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalink.llm.frames import add_columns, quoted, table, without
-from stratalink.llm.texts import ALPHA, Words
+from stratalink.llm.frames import TASK_BYTES, add_columns, quoted, table, without
+from stratalink.llm.texts import ALPHA, Words, slices
 from stratalink.sinks.lake import materialize
 
 TOPICS = 8
@@ -71,13 +71,23 @@ def learn_topics(docs: DataFrame, topics: int = TOPICS) -> Topics:
 
 
 def add_topic(docs: DataFrame, model: Topics, keep: list[str] | None = None) -> DataFrame:
-    """Add ``n_tokens`` (words) and ``topic`` (nearest centre; 0 for texts without words)."""
-
-    def compute(column: pa.Array) -> list:
-        sizes, counts = profiles(column)
-        return [sizes, (scaled(counts, model.rarity) @ model.centres.T).argmax(axis=1)]
-
-    return add_columns(docs, "n_tokens bigint, topic int", compute, keep=keep)
+    """Add ``n_tokens`` (words) and ``topic`` (nearest centre; 0 for texts without words).
+
+    Only the two numbers come back from Python; the texts stay in Spark's rows."""
+
+    def compute(texts: pa.Array) -> pa.Array:
+        sizes, nearest = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for part in slices(pa.record_batch([texts], ["text"]), 0, TASK_BYTES):
+            words, counts = profiles(part.column(0))
+            sizes.append(words)
+            nearest.append((scaled(counts, model.rarity) @ model.centres.T).argmax(axis=1).astype(np.int32))
+        return pa.StructArray.from_arrays([np.concatenate(sizes), np.concatenate(nearest)], ["n_tokens", "topic"])
+
+    # not deterministic: Spark would otherwise compute it once more to filter by it
+    marks = F.arrow_udf(compute, "n_tokens bigint, topic int").asNondeterministic()
+    kept = without(docs if keep is None else docs.select(*map(quoted, keep), *([] if "text" in keep else ["text"])), ["n_tokens", "topic", "mix_marks"])
+    marked = kept.withColumn("mix_marks", marks("text"))
+    return marked.select(*[quoted(c) for c in kept.columns if keep is None or c in keep], "mix_marks.n_tokens", "mix_marks.topic")
 
 
 def category(column: str) -> Column:

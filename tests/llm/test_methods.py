@@ -290,3 +290,13 @@ def test_raking_as_a_table_is_the_same(spark):
     cells = pd.DataFrame([(f"s{i}", f"l{j}", k, r.randrange(1, 900)) for i in range(6) for j in range(3) for k in range(2)], columns=[*mixing.MARGINS, "tokens"])
     table = mixing.rake_table(spark.createDataFrame(cells), None, 0.6).toPandas().sort_values(mixing.MARGINS)
     assert table["probability"].tolist() == pytest.approx(mixing.rake(cells, {m: mixing.tempered(cells, m) for m in mixing.MARGINS}, 0.6).tolist(), abs=1e-5)
+
+
+def test_topics_leave_texts_in_their_rows(spark, capsys):
+    docs = spark.createDataFrame([("a b c", 1), (None, 2)], "text string, topic int")
+    model = mixing.Topics(np.ones((1, mixing.WIDTH), np.float32), np.ones(mixing.WIDTH, np.float32))
+    marked = mixing.add_topic(docs, model)
+    assert marked.columns == ["text", "n_tokens", "topic"]
+    assert sorted(map(tuple, marked.collect()), key=str) == [("a b c", 3, 0), (None, 0, 0)]
+    marked.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
