@@ -28,7 +28,6 @@ from stratalink.sinks.lake import materialize
 TOPICS = 8
 WIDTH = 512
 CELLS = 200_000
-ROUNDS_A_TABLE = 4
 POWER = 0.7
 OTHER = "(other)"
 MARGINS = ["mix_source", "mix_lang", "topic"]
@@ -139,14 +138,13 @@ def rake_table(cells: DataFrame, targets: dict[str, dict] | None, share: float,
             goals, whole = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in targets[margin].items()], f"{margin} {kind}, part double"), 1.0
         goals = goals.select(margin, (F.col("part") / whole * share * total).alias(f"goal {margin}"))
         raked = raked.join(goals, margin, "left").fillna(0.0, [f"goal {margin}"])
-    for turn in range(1, rounds + 1 if margins else 1):
+    for _ in range(rounds if margins else 0):
         raked = raked.withColumn("before", F.col("probability"))
         for margin in margins:
             now = raked.groupBy(margin).agg(F.sum(F.col("probability") * F.col("tokens")).alias("now"))
             scale = F.when(F.col("now") > 0, F.col(f"goal {margin}") / F.col("now")).otherwise(1.0)
             raked = raked.join(now, margin).withColumn("probability", F.least(F.lit(1.0), F.col("probability") * scale)).drop("now")
-        if turn % ROUNDS_A_TABLE and turn < rounds:
-            continue
+        # each margin reads the table twice, so a plan of several rounds would double with every step
         raked = materialize(raked, "raked")
         if (raked.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0] or 0.0) < within:
             break
