@@ -5,36 +5,43 @@ What a context gives up goes to the words never seen after it, in proportion to
 probability after the shorter context, so that each context's probabilities sum to one
 exactly.
 
-The recursion from long contexts to short ones is kept as differences.  A word's log
-probability after a context is that after the shorter context, plus the context's
-backoff weight, plus a correction if the whole run was seen.  So each run of words has
-one ``weight``, and a text's score is the sum over all runs in it.  Counts and weights
-are ordinary tables, one partition per run length, and are met by joins; words are told
-apart by 64-bit hashes, however many there are.
+All that the recursion asks of a word, except how common it is by itself, concerns runs
+with the same word before it.  So the places in all texts are grouped by the word before
+them.  Each group counts its runs, weighs them and adds up what they give to each text;
+no table of runs is kept.  Groups of a word too common for one task are cut by the word
+before that, and are told the counts of their word pairs.  The groups are worked through
+in a few shares, so that only one share of the places is on disk at a time.  Words are
+told apart by 64-bit hashes, however many there are.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratalink.llm.frames import remainder, table
 from stratalink.llm.texts import SPACED, Words, mix, slices
-from stratalink.sinks.lake import materialize, shared_dir
+from stratalink.sinks.lake import materialize
 
 ORDER = 3
 START, END = np.uint64(2), np.uint64(1)
 SLICE = 12 << 20
 DISCOUNTED = 5
-#: Weights of the commonest runs that tasks carry, so that these are not looked up for
-#: every text.  Where a weight is kept does not change it.
+#: Counts of the commonest words that tasks carry, so that these are not looked up for
+#: every group.  Where a count is kept does not change it.
 CARRIED = 1 << 18
+#: Mask of the bits of a hash that choose a carried word's slot.
+SLOTS = np.uint64((1 << 20) - 1)
+#: Places in texts that one group holds, about.
+GROUP = 1 << 19
+#: Fewer shares read the texts less often, more of them need less disk.
+SHARES = 3
 
 
 def extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -42,26 +49,24 @@ def extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(context * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
-def start_keys(order: int) -> list[np.ndarray]:
-    """Keys of 0 to ``order - 1`` start marks: what stands before a text."""
-    keys = [np.zeros(1, np.uint64)]
-    while len(keys) < order:
-        keys.append(extended(keys[-1], START))
+def run_keys(words: list[np.ndarray]) -> np.ndarray:
+    """Keys of the runs made of these words, the last word first."""
+    keys = np.zeros(len(words[0]), np.uint64)
+    for word in reversed(words):
+        keys = extended(keys, word)
     return keys
 
 
-def runs(column: pa.Array, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Tokens per text (words and an end mark), and for each run length the keys and the
-    contexts' keys of the runs that end at each token."""
+def places(column: pa.Array, back: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Tokens per text (words and an end mark); for each token its hash and those of the
+    ``back`` tokens before it, with start marks before a text."""
     words = Words(column, SPACED)
     tokens, sizes = np.insert(words.hashes(), words.first[1:], END), words.counts() + 1
-    first, found = np.cumsum(sizes) - sizes, []
-    context = np.zeros(len(tokens), np.uint64)
-    for start in start_keys(order)[1:] + [None]:
-        found.append((extended(context, tokens), context))
-        if start is not None:
-            context = np.roll(found[-1][0], 1)
-            context[first] = start
+    first, found = np.cumsum(sizes) - sizes, [tokens]
+    for _ in range(back):
+        before = np.roll(found[-1], 1)
+        before[first] = START
+        found.append(before)
     return sizes, found
 
 
@@ -69,22 +74,40 @@ def signed(keys: np.ndarray) -> pa.Array:
     return pa.array(keys.view(np.int64))
 
 
-def count_runs(texts: DataFrame, order: int) -> DataFrame:
-    """Table of ``size``, ``key``, ``context``, ``shorter`` (the run without its first word) and count ``n``."""
+def lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """One list for each stretch between ``cuts``."""
+    return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(values))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, 0, SLICE)):
-            shorter = np.zeros(0, np.uint64)
-            for size, (keys, contexts) in enumerate(runs(batch.column(0), order)[1], 1):
-                distinct, at, n = np.unique(keys, return_index=True, return_counts=True)
-                last = np.zeros(len(at), np.uint64) if size == 1 else shorter[at]
-                yield pa.RecordBatch.from_pydict({"size": pa.array(np.full(len(at), size, np.int32)), "key": signed(distinct), "context": signed(contexts[at]), "shorter": signed(last), "n": pa.array(n)})
-                shorter = keys
 
-    found = texts.select("text").mapInArrow(count, "size int, key bigint, context bigint, shorter bigint, n bigint")
-    path = f"{shared_dir(texts.sparkSession)}/stratalink/run-counts-{uuid.uuid4().hex[:12]}"
-    found.groupBy("size", "key", "context", "shorter").agg(F.sum("n").alias("n")).write.partitionBy("size").parquet(path)
-    return texts.sparkSession.read.schema("key bigint, context bigint, shorter bigint, n bigint, size int").parquet(path)
+def flat(column: pa.ChunkedArray) -> np.ndarray:
+    """The values of all lists of a column."""
+    return np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in column.chunks])
+
+
+def found_in(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` stand in the sorted ``keys``, and whether they do."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def in_slots(slots: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slot of each word, and whether the word is the one in it."""
+    at = (words & SLOTS).astype(np.int32)
+    return at, slots[at] == words
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within it, a finished query leaves no shuffle files."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def discounts(count_of: dict[int, int]) -> list[float]:
@@ -102,115 +125,236 @@ def discounts(count_of: dict[int, int]) -> list[float]:
     return factor.tolist()
 
 
-def discounted(factors: list[float]) -> Column:
-    factor = F.when(F.col("n") <= DISCOUNTED, F.get(F.array(*map(F.lit, factors)), F.col("n") - 1))
-    return F.col("n") * F.coalesce(factor, F.lit(1.0))
+def kept(n: np.ndarray, factors: list[float]) -> np.ndarray:
+    """Discounted counts."""
+    return n * np.array([0.0, *factors, 1.0])[np.minimum(n, DISCOUNTED + 1).astype(np.int64)]
+
+
+def context_weights(n: np.ndarray, mass: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per context, the factor of its discounted counts and its backoff weight, from the sums over
+    the words seen after it: counts, discounted counts, probabilities after the shorter context."""
+    full = before > 1 - 1e-12  # every word was seen here: nothing to back off to
+    with np.errstate(all="ignore"):
+        share = np.where(full, 1.0, np.minimum(mass / n, n / (n + 1)))
+        return np.where(n > 0, share / mass, 0.0), np.where(full | (n == 0), 1.0, (1 - share) / (1 - before))
 
 
-@dataclass(frozen=True)
+@dataclass
 class Katz:
-    """``weights``: ``key``, ``n``, ``weight`` (log10) and, for single words, their add-one score
-    ``base``; a key has one row as a run of words and one as a context.  ``start`` is what each text
-    adds for the contexts before it, ``unknown`` and ``unknown_base`` what words never seen add."""
+    """What every group needs to know: how many ``groups`` there are, ``total`` and ``distinct`` training tokens, discount
+    ``factors`` by run length, the commonest words (``common``, each in the slot of its hash) with
+    their counts (``common_n``) and, of words too common for one group (``hot``, sorted), the number of groups
+    (``spread``) and the weights as a context."""
 
     order: int
-    weights: DataFrame
-    start: float
-    unknown: float
-    unknown_base: float
+    groups: int
     total: int
+    distinct: int
+    scale: float
+    unknown: float
+    factors: dict[int, list[float]]
+    common: np.ndarray
+    common_n: np.ndarray
+    hot: np.ndarray
+    spread: np.ndarray
+    hot_weights: tuple[np.ndarray, np.ndarray] = field(default_factory=lambda: (np.zeros(0), np.zeros(0)))
+
+    def group_of(self, words: list[np.ndarray]) -> np.ndarray:
+        group = mix(words[1]) % np.uint64(self.groups)
+        at, hot = found_in(self.hot, words[1])
+        # pairs of a common word are counted beforehand, longer runs share the word before it
+        group[hot] += mix(words[2 if self.order > 2 else 0][hot]) % self.spread[at[hot]]
+        return (group % np.uint64(self.groups)).astype(np.int64)
+
+    def word_chance(self, n: np.ndarray) -> np.ndarray:
+        return np.where(n > 0, kept(n, self.factors[1]) * self.scale, self.unknown)
+
+    def chances(self, words: list[np.ndarray], n: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count of the last word, and its probability after the others, for distinct runs that
+        were learnt ``n`` times.  ``keys`` and ``counts`` are of rare words and pairs of hot ones."""
+        word_n = np.zeros(len(n))
+        at, held = in_slots(self.common, words[0])
+        word_n[held] = self.common_n[at[held]]
+        rare = np.flatnonzero(~held)
+        at, held = found_in(keys, words[0][rare])
+        word_n[rare[held]] = counts[at[held]]
+        chance = self.word_chance(word_n)
+        for size in range(2, self.order + 1):
+            runs, first, of_run = np.unique(run_keys(words[:size]), return_index=True, return_inverse=True)
+            times, before = np.bincount(of_run, weights=n, minlength=len(runs)), chance[first]
+            previous = [word[first] for word in words[1:size]]
+            if size == 2:
+                hot_at, hot = found_in(self.hot, previous[0])
+                at, held = found_in(keys, runs)
+                times[hot] = np.where(held, counts[at] if len(keys) else 0, 0)[hot]
+            mass = kept(times, self.factors[size])
+            _, of_context = np.unique(run_keys(previous), return_inverse=True)
+            sums = [np.bincount(of_context, weights=value) for value in (times, mass, before * (times > 0))]
+            scale, backoff = (weight[of_context] for weight in context_weights(*sums))
+            if size == 2:
+                scale[hot], backoff[hot] = (weight[hot_at[hot]] for weight in self.hot_weights)
+            chance = np.where(times > 0, mass * scale, backoff * before)[of_run]
+        return word_n, chance
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """``key`` and count ``n`` of every word and the end mark."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "text", SLICE)):
+            keys, n = np.unique(places(batch.column("text"), 0)[1][0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([signed(keys), pa.array(n)], names=["key", "n"])
 
-def weigh(counts: DataFrame, order: int) -> Katz:
-    """The model of a table of counts (:func:`count_runs`)."""
-    of_counts = {(r["size"], r["n"]): r["count"] for r in counts.filter(F.col("n") <= DISCOUNTED + 1).groupBy("size", "n").count().collect()}
-    factors = {size: discounts({n: c for (s, n), c in of_counts.items() if s == size}) for size in range(1, order + 1)}
-    words = counts.filter("size = 1").withColumn("kept", discounted(factors[1]))
-    total, distinct, mass = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.coalesce(F.sum("kept"), F.lit(0.0))).first()
-    # something always remains for words never seen
-    scale = min(1.0, total / (total + 1) * total / mass) / total if total else 1.0
-    base = F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))
-    level = words.select("key", "n", (F.col("kept") * scale).alias("chance"), F.log10(F.col("kept") * scale).alias("weight"), base.alias("base"))
-    parts = [level.select("key", "n", "weight", "base")]
-    for size in range(2, order + 1):
-        known = counts.filter(F.col("size") == size).withColumn("kept", discounted(factors[size]))
-        known = known.join(level.select(F.col("key").alias("shorter"), F.col("chance").alias("before")), "shorter")
-        sums = known.groupBy("context").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "kept", "before")])
-        full = F.col("all_before") > 1 - 1e-12  # every word was seen here: nothing to back off to
-        share = F.when(full, 1.0).otherwise(F.least(F.col("all_kept") / F.col("all_n"), F.col("all_n") / (F.col("all_n") + 1)))
-        backoff = F.when(full, 1.0).otherwise((1 - F.col("share")) / (1 - F.col("all_before")))
-        contexts = materialize(sums.withColumn("share", share).select("context", F.col("all_n").alias("n"), (F.col("share") / F.col("all_kept")).alias("scale"), F.log10(backoff).alias("weight")), "contexts")
-        met = known.join(contexts.select("context", "scale", F.col("weight").alias("backoff")), "context").withColumn("chance", F.col("kept") * F.col("scale"))
-        level = materialize(met.select("key", "n", "chance", (F.log10("chance") - F.log10("before") - F.col("backoff")).alias("weight")), "levels")
-        none = F.lit(None).cast("double").alias("base")
-        parts += [contexts.select(F.col("context").alias("key"), "n", "weight", none), level.select("key", "n", "weight", none)]
-    weights = parts[0]
-    for part in parts[1:]:
-        weights = weights.unionByName(part)
-    before = [int(k.view(np.int64)[0]) for k in start_keys(order)[1:]]
-    start = weights.filter(F.col("key").isin(before)).agg(F.coalesce(F.sum("weight"), F.lit(0.0))).first()[0] if before else 0.0
-    return Katz(order, weights, start, float(np.log10(1 - mass * scale)), float(np.log10(1 / (total + distinct + 1))), total)
-
-
-def commonest(weights: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys of the commonest runs, about ``most`` rows at most, and per key its summed
-    ``weight``, ``base`` and whether it is a single word."""
+    return texts.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def counts_of_counts(texts: DataFrame, size: int, groups: int) -> dict[int, int]:
+    """How many runs of ``size`` words occur once, twice and so on."""
+    edges = np.arange(groups, dtype=np.uint64) * np.uint64((1 << 64) // groups if groups > 1 else 0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "text", SLICE)):
+            keys, n = np.unique(run_keys(places(batch.column("text"), size - 1)[1]), return_counts=True)
+            cuts = np.append(np.searchsorted(keys, edges), len(keys))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(groups)), lists(keys.view(np.int64), cuts), lists(n.astype(np.int32), cuts)], names=["group", "keys", "n"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        _, of_key = np.unique(flat(rows["keys"]), return_inverse=True)
+        n = np.bincount(of_key, weights=flat(rows["n"])).astype(np.int64)
+        return pa.table({"n": pa.array(np.arange(1, DISCOUNTED + 2)), "runs": pa.array(np.bincount(n[n <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:])})
+
+    found = texts.select("text").mapInArrow(count, "group bigint, keys array<bigint>, n array<int>")
+    added = found.groupBy("group").applyInArrow(add, "n bigint, runs bigint")
+    return {r["n"]: r["runs"] for r in added.groupBy("n").agg(F.sum("runs").alias("runs")).collect()}
+
+
+def commonest(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest words, ``most`` at most, in the slots of their hashes, and their counts.
+    Of words that share a slot the commonest has it."""
     level = F.floor(4 * F.log2("n")).cast("int")
     left, least = most, None
-    for row in weights.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+    for row in words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         left -= row["count"]
         if left < 0:
             break
         least = row["level"]
-    chosen = weights.filter(level >= least if least is not None else F.lit(False)).select("key").distinct()
-    # all rows of a chosen key, also those less common
-    rows = weights.join(F.broadcast(chosen), "key", "left_semi").groupBy("key").agg(F.sum("weight").alias("weight"), F.coalesce(F.sum("base"), F.lit(0.0)).alias("base"), F.count("base").alias("known")).toPandas().sort_values("key")
-    return rows["key"].to_numpy(np.int64), rows[["weight", "base", "known"]].to_numpy(np.float64).T.reshape(3, -1)
-
-
-PARTS = "row bigint, doc_id bigint, key bigint, times int, n_tokens bigint, n_known double, base double, score double"
-
+    rows = words.filter(level >= least if least is not None else F.lit(False)).toPandas()
+    keys, n = rows["key"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.float64)
+    order = np.argsort(n, kind="stable")
+    slots, counts = np.zeros(int(SLOTS) + 1, np.uint64), np.zeros(int(SLOTS) + 1)
+    at = (keys[order] & SLOTS).astype(np.int64)
+    slots[at], counts[at] = keys[order], n[order]
+    return slots, counts
 
-def score_texts(docs: DataFrame, model: Katz) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` per row of ``docs``.
 
-    A text becomes one row with what the carried weights give, and one for each other
-    run in it, which looks up its weight."""
-    spark, order = docs.sparkSession, model.order
-    carried = spark.sparkContext.broadcast(commonest(model.weights, CARRIED))
-    names = [part.split()[0] for part in PARTS.split(", ")]
+def hot_pairs(texts: DataFrame, hot: np.ndarray) -> DataFrame:
+    """``key``, ``context``, ``word`` and count ``n`` of the word pairs that begin with a hot word."""
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = carried.value
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "text", SLICE)):
+            words = places(batch.column("text"), 1)[1]
+            words = [word[found_in(hot, words[1])[1]] for word in words]
+            keys, first, n = np.unique(run_keys(words), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([signed(keys), signed(words[1][first]), signed(words[0][first]), pa.array(n)], names=["key", "context", "word", "n"])
+
+    found = texts.select("text").mapInArrow(count, "key bigint, context bigint, word bigint, n bigint")
+    return found.groupBy("key", "context", "word").agg(F.sum("n").alias("n"))
+
+
+def learn(texts: DataFrame, order: int) -> tuple[Katz, DataFrame]:
+    """The model, and a table of ``key`` and ``n`` of all words and of the pairs of hot ones."""
+    words = materialize(count_words(texts), "words")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    groups = total // GROUP + 1
+    counted = {r["n"]: r["count"] for r in words.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
+    factors = {1: discounts(counted)} | {size: discounts(counts_of_counts(texts, size, groups)) for size in range(2, order + 1)}
+    mass = total - sum(n * counted.get(n, 0) * (1 - factor) for n, factor in enumerate(factors[1], 1))
+    # something always remains for words never seen
+    scale = min(1.0, total / (total + 1) * total / mass) / total if total else 1.0
+    # a text has one end mark and one start
+    hot = sorted((int(START) if r["key"] == int(END) else r["key"] % (1 << 64), r["n"] // GROUP + 1) for r in words.filter(F.col("n") > GROUP).collect())
+    hot_keys, spread = (np.array([row[i] for row in hot], np.uint64) for i in (0, 1))
+    model = Katz(order, groups, total, distinct, scale, 1 - mass * scale, factors, *commonest(words, CARRIED), hot_keys, spread)
+    if not hot or order < 2:
+        return model, words
+    pairs = materialize(hot_pairs(texts, hot_keys), "pairs")
+    factor = lambda size, n: F.coalesce(F.get(F.array(*map(F.lit, factors[size])), (n - 1).cast("int")), F.lit(1.0)) * n
+    # each word's own count, beside its rows as the second of a pair
+    rows = pairs.select("word", "context", "n").unionByName(words.select(F.col("key").alias("word"), F.lit(None).cast("bigint").alias("context"), "n"))
+    own = F.max(F.when(F.col("context").isNull(), F.col("n"))).over(Window.partitionBy("word"))
+    followers = rows.withColumn("own", own).filter("context is not null")
+    sums = followers.groupBy("context").agg(F.sum("n"), F.sum(factor(2, F.col("n"))), F.sum(factor(1, F.col("own")) * scale)).collect()
+    of = {r[0] % (1 << 64): r[1:] for r in sums}
+    model.hot_weights = context_weights(*np.array([of.get(int(key), (0, 0, 0)) for key in hot_keys], np.float64).T)
+    return model, words.unionByName(pairs.select("key", "n"))
+
+
+SUMS = ["n_tokens", "n_known", "texts", "base", "score"]
+
+
+def score_texts(rows: DataFrame, model: Katz, counts: DataFrame) -> DataFrame:
+    """Sums over the tokens of the texts of each ``row``: how many, how many known, how many ends,
+    and the log10 probabilities."""
+    spark, groups, back = rows.sparkSession, model.groups, max(model.order - 1, 1)
+    carried = spark.sparkContext.broadcast(model)
+    columns = [f"word{i}" for i in range(back + 1)]
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = carried.value
         for batch in (part for whole in batches for part in slices(whole, "text", SLICE)):
-            sizes, found = runs(batch.column("text"), order)
-            owner, sums = np.repeat(np.arange(len(sizes)), sizes), np.zeros((3, len(sizes)))
-            row, doc_id = batch.column("row"), batch.column("doc_id")
-            for wanted, _ in found:
-                at = np.minimum(np.searchsorted(keys, wanted.view(np.int64)), max(len(keys) - 1, 0))
-                held = keys[at] == wanted.view(np.int64) if len(keys) else np.zeros(len(wanted), bool)
-                for total, value in zip(sums, values):
-                    total += np.bincount(owner[held], weights=value[at[held]], minlength=len(sizes))
-                wanted, texts = wanted[~held], owner[~held]
-                _, first, times = np.unique(mix(wanted + texts.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)), return_index=True, return_counts=True)
-                first_of = pa.array(texts[first])
-                columns = [row.take(first_of), doc_id.take(first_of), signed(wanted[first]), pa.array(times.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(first), pa.int64()), *[pa.nulls(len(first), pa.float64())] * 3], names=names)
-            # the row number stands for a key that no run has, so that these rows spread too
-            yield pa.RecordBatch.from_arrays([row, doc_id, row, pa.array(np.zeros(len(sizes), np.int32)), pa.array(sizes), pa.array(sums[2]), pa.array(sums[1]), pa.array(sums[0])], names=names)
-
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("row", F.monotonically_increasing_id())
-    found = rows.mapInArrow(split, PARTS).join(model.weights.select("key", "weight", F.col("base").alias("own_base")), "key", "left")
-    added = lambda column, value: F.coalesce(F.sum(column), F.lit(0.0)) + F.coalesce(F.sum(F.col("times") * value), F.lit(0.0))
-    sums = found.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.max("n_tokens").alias("n_tokens"),
-        added("n_known", F.when(F.col("own_base").isNotNull(), 1.0)).cast("bigint").alias("n_known"),
-        added("base", F.col("own_base")).alias("base"),
-        added("score", F.col("weight")).alias("score"),
-    )
-    unknown = F.col("n_tokens") - F.col("n_known")
-    return sums.select("doc_id", "n_tokens", "n_known", (F.col("base") + unknown * model.unknown_base).alias("base_score"), (F.col("score") + unknown * model.unknown + model.start).alias("score"))
+            words = places(batch.column("text"), back)[1]
+            rare, hot = ([word[held] for word in words] for held in (~in_slots(model.common, words[0])[1], found_in(model.hot, words[1])[1]))
+            keys = np.concatenate([rare[0], run_keys(hot[:2])])
+            group = np.concatenate([model.group_of(rare), model.group_of(hot)])
+            _, first = np.unique(extended(keys, group.astype(np.uint64)), return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(group[first]), signed(keys[first])], names=["group", "key"])
+
+    def deal(share: int, shares: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = carried.value
+            for batch in (part for whole in batches for part in slices(whole, "text", SLICE // 2)):
+                sizes, words = places(batch.column("text"), back)
+                learnt = np.repeat(batch.column("learnt").to_numpy(zero_copy_only=False), sizes)
+                owner = np.repeat(batch.column("row").to_numpy(), sizes)
+                group = model.group_of(words)
+                chosen = np.flatnonzero(group % shares == share)
+                slot = (group[chosen] * 2 + learnt[chosen]).astype(np.int32 if groups > 1 << 14 else np.int16)
+                order = np.argsort(slot, kind="stable")
+                chosen, slot = chosen[order], slot[order]
+                cuts = np.flatnonzero(np.diff(slot, prepend=-1))
+                opened, cuts = slot[cuts].astype(np.int64), np.append(cuts, len(slot))
+                yield pa.RecordBatch.from_arrays([pa.array(opened // 2), pa.array(opened % 2 == 1), lists(owner[chosen], cuts), *[lists(word[chosen].view(np.int64), cuts) for word in words]], names=["group", "learnt", "rows", *columns])
+
+        return run
+
+    def weigh(places: pa.Table, known: pa.Table) -> pa.Table:
+        model = carried.value
+        if not places.num_rows:
+            return pa.table({name: pa.array([], kind) for name, kind in zip(["row", *SUMS], [pa.int64()] * 4 + [pa.float64()] * 2)})
+        words = [flat(places[name]).view(np.uint64) for name in columns]
+        lengths = places["rows"].combine_chunks().value_lengths().to_numpy()
+        learnt = np.repeat(places["learnt"].to_numpy(), lengths)
+        keys, n = known["key"].to_numpy().view(np.uint64), known["n"].to_numpy()
+        order = np.argsort(keys)
+        _, first, of_run = np.unique(run_keys(words), return_index=True, return_inverse=True)
+        ends, words = words[0] == END, [word[first] for word in words]
+        word_n, chance = model.chances(words, np.bincount(of_run, weights=learnt), keys[order], n[order])
+        owner = flat(places["rows"])
+        opens = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+        add = lambda values: np.add.reduceat(values, opens)
+        base = np.log10((word_n + 1) / (model.total + model.distinct + 1))
+        whole = [np.diff(np.append(opens, len(owner))), add((word_n > 0)[of_run].astype(np.int64)), add(ends.astype(np.int64))]
+        return pa.table(dict(zip(["row", *SUMS], map(pa.array, [owner[opens], *whole, add(base[of_run]), add(np.log10(chance)[of_run])]))))
+
+    schema = "row bigint, n_tokens bigint, n_known bigint, texts bigint, base double, score double"
+    known = materialize(rows.select("text").mapInArrow(wanted, "group bigint, key bigint").distinct().join(counts, "key"), "known")
+    dealt = "group bigint, learnt boolean, rows array<bigint>, " + ", ".join(f"{name} array<bigint>" for name in columns)
+    total, shares = None, min(SHARES, groups)
+    for share in range(shares):
+        held = rows.mapInArrow(deal(share, shares), dealt).groupBy("group").cogroup(known.filter(F.col("group") % shares == share).groupBy("group"))
+        part = materialize(held.applyInArrow(weigh, schema).groupBy("row").agg(*[F.sum(name).alias(name) for name in SUMS]), "sums")
+        total = part if total is None else total.unionByName(part)
+    return total.groupBy("row").agg(*[F.sum(name).alias(name) for name in SUMS])
 
 
 def learn_and_score(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
@@ -221,9 +365,16 @@ def learn_and_score(docs: DataFrame, training: Column, order: int = ORDER) -> Da
     ``score`` (the model), both log10 of the text's probability.  Null and empty
     texts are an end mark only.  Repeated rows are scored, and counted, each.
     """
-    texts = docs.filter(training).select(F.coalesce("text", F.lit("")).alias("text"))
-    model = weigh(count_runs(texts, order), order)
-    return score_texts(docs, model).withColumn("train_tokens", F.lit(model.total).cast("bigint"))
+    doc_id, text = F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit(""))
+    row = F.xxhash64(doc_id.isNull(), doc_id, text).alias("row")
+    texts = docs.select(row, text.alias("text"), F.coalesce(training, F.lit(False)).alias("learnt"))
+    with shuffles_removed(docs.sparkSession):
+        model, counts = learn(texts.filter("learnt"), order)
+        sums = score_texts(texts, model, counts)
+    # equal rows were added up
+    each = [(F.col(name) / F.col("texts")).cast("bigint").alias(name) for name in ("n_tokens", "n_known")]
+    scores = [(F.col(name) / F.col("texts")).alias(to) for name, to in (("base", "base_score"), ("score", "score"))]
+    return docs.select(doc_id.alias("doc_id"), row).join(sums, "row").select("doc_id", *each, *scores, F.lit(model.total).cast("bigint").alias("train_tokens"))
 
 
 def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

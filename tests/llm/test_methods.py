@@ -2,6 +2,7 @@
 
 import collections
 import math
+import pathlib
 import random
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stratalink.llm import components, decontaminate, language_id, mixing, near_copies, ngram_model, pseudonyms, signatures, token_counts, toxicity
 from stratalink.llm.texts import SPACED, Words
+from stratalink.sinks.lake import shared_dir
 
 
 def made_up(seed: int, words: int, kinds: int = 40) -> str:
@@ -155,6 +157,27 @@ def test_model_scores_follow_the_recursion(spark, monkeypatch, order, carried):
         assert sum(chance((*context, *w)) for w in words) + chance((*context, "unseen")) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_model_scores_with_words_too_common_for_a_group(spark, monkeypatch, order):
+    monkeypatch.setattr(ngram_model, "GROUP", 30)
+    learnt = [made_up(i, 40, 12) for i in range(40)] + ["", "w1"]
+    texts = [*learnt, *[made_up(i, 30, 14) for i in range(50, 60)], "never seen", "w1 w2 unseen w3 w1 w2"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in ngram_model.learn_and_score(docs, F.col("doc_id") < len(learnt), order).collect()}
+    score = plain_katz(learnt, order)[2]
+    assert scores == {i: pytest.approx(score(t)) for i, t in enumerate(texts)}
+
+
+def test_model_keeps_no_table_of_runs(spark):
+    """What scoring leaves in the shared folder is small beside the texts."""
+    texts = [made_up(i, 400, 3000) for i in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    stored = lambda: sum(f.stat().st_size for f in pathlib.Path(shared_dir(spark)).rglob("*.parquet") if f.is_file())
+    before = stored()
+    assert ngram_model.learn_and_score(docs, F.lit(True)).count() == len(texts)
+    assert stored() - before < sum(map(len, texts)) / 4
+
+
 @pytest.mark.parametrize("most_bits", [3, 5])
 @pytest.mark.parametrize("crowd", [2, 256])
 def test_links_within_crowds(spark, monkeypatch, most_bits, crowd):
