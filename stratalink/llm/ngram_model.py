@@ -9,9 +9,11 @@ All that the recursion asks of a word, except how common it is by itself, concer
 with the same word before it.  So the places in all texts are grouped by the word before
 them.  Each group counts its runs, weighs them and adds up what they give to each text;
 no table of runs is kept.  Groups of a word too common for one task are cut by the word
-before that, and are told the counts of their word pairs.  The groups are worked through
-in a few shares, so that only one share of the places is on disk at a time.  Words are
-told apart by 64-bit hashes, however many there are.
+before that, and are told the counts of their word pairs.  These come from the one count of all
+pairs that the discounts need, so that counting takes the same work per text however many
+words are that common.  The groups are worked through in a few shares, so that only one
+share of the places is on disk at a time.  Words are told apart by 64-bit hashes, however
+many there are.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalink.llm.frames import remainder, table
@@ -81,7 +83,7 @@ def lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
 
 def flat(column: pa.ChunkedArray) -> np.ndarray:
     """The values of all lists of a column."""
-    return np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in column.chunks])
+    return np.concatenate([np.zeros(0, column.type.value_type.to_pandas_dtype()), *[chunk.flatten().to_numpy(zero_copy_only=False) for chunk in column.chunks]])
 
 
 def found_in(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,15 +171,20 @@ class Katz:
     def word_chance(self, n: np.ndarray) -> np.ndarray:
         return np.where(n > 0, kept(n, self.factors[1]) * self.scale, self.unknown)
 
+    def word_counts(self, words: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often words were learnt; ``keys`` and ``counts`` are of the rare ones."""
+        n = np.zeros(len(words))
+        at, held = in_slots(self.common, words)
+        n[held] = self.common_n[at[held]]
+        rare = np.flatnonzero(~held)
+        at, held = found_in(keys, words[rare])
+        n[rare[held]] = counts[at[held]]
+        return n
+
     def chances(self, words: list[np.ndarray], n: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count of the last word, and its probability after the others, for distinct runs that
         were learnt ``n`` times.  ``keys`` and ``counts`` are of rare words and pairs of hot ones."""
-        word_n = np.zeros(len(n))
-        at, held = in_slots(self.common, words[0])
-        word_n[held] = self.common_n[at[held]]
-        rare = np.flatnonzero(~held)
-        at, held = found_in(keys, words[0][rare])
-        word_n[rare[held]] = counts[at[held]]
+        word_n = self.word_counts(words[0], keys, counts)
         chance = self.word_chance(word_n)
         for size in range(2, self.order + 1):
             runs, first, of_run = np.unique(run_keys(words[:size]), return_index=True, return_inverse=True)
@@ -247,67 +254,116 @@ def commonest(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     return slots, counts
 
 
-def hot_pairs(texts: DataFrame, hot: np.ndarray) -> DataFrame:
-    """``key``, ``context``, ``word`` and count ``n`` of the word pairs that begin with a hot word."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text", SLICE)):
-            words = places(batch.column("text"), 1)[1]
-            words = [word[found_in(hot, words[1])[1]] for word in words]
-            keys, first, n = np.unique(run_keys(words), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([signed(keys), signed(words[1][first]), signed(words[0][first]), pa.array(n)], names=["key", "context", "word", "n"])
-
-    found = texts.select("text").mapInArrow(count, "key bigint, context bigint, word bigint, n bigint")
-    return found.groupBy("key", "context", "word").agg(F.sum("n").alias("n"))
-
-
 def learn(texts: DataFrame, order: int) -> tuple[Katz, DataFrame]:
-    """The model, and a table of ``key`` and ``n`` of all words and of the pairs of hot ones."""
+    """The model, but for what ``add_pairs`` learns, and a table of ``key`` and ``n`` of all words."""
     words = materialize(count_words(texts), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     groups = total // GROUP + 1
     counted = {r["n"]: r["count"] for r in words.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
-    factors = {1: discounts(counted)} | {size: discounts(counts_of_counts(texts, size, groups)) for size in range(2, order + 1)}
+    factors = {1: discounts(counted)} | {size: discounts(counts_of_counts(texts, size, groups)) for size in range(3, order + 1)}
     mass = total - sum(n * counted.get(n, 0) * (1 - factor) for n, factor in enumerate(factors[1], 1))
     # something always remains for words never seen
     scale = min(1.0, total / (total + 1) * total / mass) / total if total else 1.0
     # a text has one end mark and one start
     hot = sorted((int(START) if r["key"] == int(END) else r["key"] % (1 << 64), r["n"] // GROUP + 1) for r in words.filter(F.col("n") > GROUP).collect())
     hot_keys, spread = (np.array([row[i] for row in hot], np.uint64) for i in (0, 1))
-    model = Katz(order, groups, total, distinct, scale, 1 - mass * scale, factors, *commonest(words, CARRIED), hot_keys, spread)
-    if not hot or order < 2:
-        return model, words
-    pairs = materialize(hot_pairs(texts, hot_keys), "pairs")
-    factor = lambda size, n: F.coalesce(F.get(F.array(*map(F.lit, factors[size])), (n - 1).cast("int")), F.lit(1.0)) * n
-    # each word's own count, beside its rows as the second of a pair
-    rows = pairs.select("word", "context", "n").unionByName(words.select(F.col("key").alias("word"), F.lit(None).cast("bigint").alias("context"), "n"))
-    own = F.max(F.when(F.col("context").isNull(), F.col("n"))).over(Window.partitionBy("word"))
-    followers = rows.withColumn("own", own).filter("context is not null")
-    sums = followers.groupBy("context").agg(F.sum("n"), F.sum(factor(2, F.col("n"))), F.sum(factor(1, F.col("own")) * scale)).collect()
-    of = {r[0] % (1 << 64): r[1:] for r in sums}
-    model.hot_weights = context_weights(*np.array([of.get(int(key), (0, 0, 0)) for key in hot_keys], np.float64).T)
-    return model, words.unionByName(pairs.select("key", "n"))
+    return Katz(order, groups, total, distinct, scale, 1 - mass * scale, factors, *commonest(words, CARRIED), hot_keys, spread), words
+
+
+def asked_counts(rows: DataFrame, model: Katz, blocks: int) -> DataFrame:
+    """What some texts tell and ask each of the ``blocks`` that add up counts.
+
+    Per entry: the ``groups`` that asks, the ``contexts`` and the ``times`` it was learnt.  The
+    context is 0 for a pair that no group asks for, -1 for a rare word, and i for a pair that
+    begins with the i-th hot word.  ``keys`` holds the pair's key, or else the (last) word."""
+    carried = rows.sparkSession.sparkContext.broadcast(model)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = carried.value
+        for batch in (part for whole in batches for part in slices(whole, "text", SLICE // 2)):
+            sizes, words = places(batch.column("text"), max(model.order - 1, 1))
+            learnt = np.repeat(batch.column("learnt").to_numpy(zero_copy_only=False), sizes)
+            common, (at, hot) = in_slots(model.common, words[0])[1], found_in(model.hot, words[1])
+            pairs = model.order > 1
+            plain, plain_n = np.unique(run_keys([word[learnt & ~hot & pairs] for word in words[:2]]), return_counts=True)
+            rare, hot = np.flatnonzero(~common), np.flatnonzero(hot & pairs)
+            chosen, context = np.append(rare, hot), np.append(np.full(len(rare), -1), at[hot] + 1)
+            words = [word[chosen] for word in words]
+            keys, group = words[0].copy(), model.group_of(words)
+            keys[len(rare) :] = run_keys([word[len(rare) :] for word in words[:2]])
+            # a rare word's pairs go where its count is, those of a common word are spread
+            block = np.where(common[chosen], keys, words[0])
+            _, first, of_key = np.unique(extended(keys, group.astype(np.uint64)), return_index=True, return_inverse=True)
+            times = np.bincount(of_key, weights=learnt[chosen], minlength=len(first))
+            block = np.append(plain, block[first]).view(np.int64) % blocks
+            order = np.argsort(block.astype(np.int16 if blocks < 1 << 15 else np.int32), kind="stable")
+            cuts = np.searchsorted(block[order], np.arange(blocks + 1))
+            none = np.zeros(len(plain), np.int32)
+            asked = [np.append(none, group[first]), np.append(none, context[first]), np.append(plain, words[0][first]).view(np.int64), np.append(plain_n, times)]
+            asked = [lists(values[order].astype(kind), cuts) for values, kind in zip(asked, (np.int32, np.int32, np.int64, np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(blocks)), *asked], names=["block", "groups", "contexts", "keys", "times"])
+
+    return rows.select("text", "learnt").mapInArrow(ask, "block bigint, groups array<int>, contexts array<int>, keys array<bigint>, times array<int>")
+
+
+def add_pairs(rows: DataFrame, model: Katz, words: DataFrame) -> DataFrame:
+    """Counts all word pairs and completes the model by their discounts and the weights of hot words.
+
+    Returns ``keys`` and counts ``n`` that each ``group`` must be told: of rare words, and of pairs
+    that begin with a hot word."""
+    spark, blocks, most = rows.sparkSession, model.groups // 2 + 1, DISCOUNTED + 1
+    carried = spark.sparkContext.broadcast(model)
+
+    def add(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        model = carried.value
+        group, context, word, times = (flat(asked[name]) for name in ("groups", "contexts", "keys", "times"))
+        keys, hot = word.view(np.uint64).copy(), context > 0
+        keys[hot] = run_keys([keys[hot], model.hot[context[hot] - 1]])
+        keys, first, of_key = np.unique(keys, return_index=True, return_inverse=True)
+        n, context = np.bincount(of_key, weights=times, minlength=len(keys)).astype(np.float64), context[first]
+        known, known_n = counted["key"].to_numpy().view(np.uint64), counted["n"].to_numpy()
+        order, told = np.argsort(known), np.flatnonzero(context)
+        word_n = np.zeros(len(keys))
+        word_n[told] = model.word_counts(word[first[told]].view(np.uint64), known[order], known_n[order])
+        # per context: how many pairs occur once, twice and so on; their counts and their last words' probabilities
+        seen = np.flatnonzero((context >= 0) & (n > 0))
+        of, size = context[seen], len(model.hot) + 1
+        sums = [np.bincount(of[n[seen] == r], minlength=size) for r in range(1, most + 1)]
+        sums += [np.bincount(of, weights=value[seen], minlength=size) for value in (n, model.word_chance(word_n))]
+        sums = np.stack(sums, axis=1, dtype=np.float64)
+        n = np.where(context < 0, word_n, n)
+        # every group is told a key once
+        asks = np.flatnonzero(context[of_key])
+        group, of_key = np.divmod(np.unique(group[asks] * np.int64(len(keys)) + of_key[asks]), max(len(keys), 1))
+        opens, held = np.flatnonzero(np.diff(group, prepend=-1)), np.flatnonzero(sums[:, most])
+        cuts = np.append(opens, len(group))
+        answers = [group[opens], lists(keys[of_key].view(np.int64), cuts), lists(n[of_key], cuts)]
+        summed = [-1 - held, lists(np.zeros(0, np.int64), np.zeros(len(held) + 1)), lists(sums[held].ravel(), (most + 2) * np.arange(len(held) + 1))]
+        return pa.concat_tables(pa.table(dict(zip(["group", "keys", "n"], columns))) for columns in (answers, summed))
+
+    counted = words.withColumn("block", F.pmod("key", F.lit(blocks)))
+    added = asked_counts(rows, model, blocks).groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(add, "group bigint, keys array<bigint>, n array<double>")
+    told = materialize(added, "told")
+    sums = np.zeros((len(model.hot) + 1, most + 2))
+    for group, at, value in told.filter("group < 0").select("group", F.posexplode("n")).groupBy("group", "pos").agg(F.sum("col")).collect():
+        sums[-1 - group, at] = value
+    model.factors[2] = discounts(dict(enumerate(sums[:, :most].sum(axis=0), 1)))
+    r, (n, before) = np.arange(1, most), sums[1:, most:].T
+    model.hot_weights = context_weights(n, n - sums[1:, : most - 1] @ (r - kept(r, model.factors[2])), before)
+    return told.filter("group >= 0")
 
 
 SUMS = ["n_tokens", "n_known", "texts", "base", "score"]
 
 
-def score_texts(rows: DataFrame, model: Katz, counts: DataFrame) -> DataFrame:
+def score_texts(rows: DataFrame, model: Katz, words: DataFrame) -> DataFrame:
     """Sums over the tokens of the texts of each ``row``: how many, how many known, how many ends,
     and the log10 probabilities."""
-    spark, groups, back = rows.sparkSession, model.groups, max(model.order - 1, 1)
-    carried = spark.sparkContext.broadcast(model)
+    groups, back = model.groups, max(model.order - 1, 1)
+    known = add_pairs(rows, model, words)
+    carried = rows.sparkSession.sparkContext.broadcast(model)
     columns = [f"word{i}" for i in range(back + 1)]
-
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = carried.value
-        for batch in (part for whole in batches for part in slices(whole, "text", SLICE)):
-            words = places(batch.column("text"), back)[1]
-            rare, hot = ([word[held] for word in words] for held in (~in_slots(model.common, words[0])[1], found_in(model.hot, words[1])[1]))
-            keys = np.concatenate([rare[0], run_keys(hot[:2])])
-            group = np.concatenate([model.group_of(rare), model.group_of(hot)])
-            _, first = np.unique(extended(keys, group.astype(np.uint64)), return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(group[first]), signed(keys[first])], names=["group", "key"])
+    parts = pa.schema([("slice", pa.int64()), *[(name, pa.list_(kind)) for name, kind in zip(["rows", *SUMS], [pa.int64(), *[pa.int32()] * 3, *[pa.float64()] * 2])]])
 
     def deal(share: int, shares: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -323,36 +379,48 @@ def score_texts(rows: DataFrame, model: Katz, counts: DataFrame) -> DataFrame:
                 chosen, slot = chosen[order], slot[order]
                 cuts = np.flatnonzero(np.diff(slot, prepend=-1))
                 opened, cuts = slot[cuts].astype(np.int64), np.append(cuts, len(slot))
-                yield pa.RecordBatch.from_arrays([pa.array(opened // 2), pa.array(opened % 2 == 1), lists(owner[chosen], cuts), *[lists(word[chosen].view(np.int64), cuts) for word in words]], names=["group", "learnt", "rows", *columns])
+                of_slice = pa.array(np.repeat(owner[:1], len(opened)))  # known by its first text
+                yield pa.RecordBatch.from_arrays([pa.array(opened // 2), of_slice, pa.array(opened % 2 == 1), lists(owner[chosen], cuts), *[lists(word[chosen].view(np.int64), cuts) for word in words]], names=["group", "slice", "learnt", "rows", *columns])
 
         return run
 
     def weigh(places: pa.Table, known: pa.Table) -> pa.Table:
         model = carried.value
         if not places.num_rows:
-            return pa.table({name: pa.array([], kind) for name, kind in zip(["row", *SUMS], [pa.int64()] * 4 + [pa.float64()] * 2)})
+            return parts.empty_table()
         words = [flat(places[name]).view(np.uint64) for name in columns]
         lengths = places["rows"].combine_chunks().value_lengths().to_numpy()
         learnt = np.repeat(places["learnt"].to_numpy(), lengths)
-        keys, n = known["key"].to_numpy().view(np.uint64), known["n"].to_numpy()
+        keys, n = flat(known["keys"]).view(np.uint64), flat(known["n"])
         order = np.argsort(keys)
         _, first, of_run = np.unique(run_keys(words), return_index=True, return_inverse=True)
         ends, words = words[0] == END, [word[first] for word in words]
         word_n, chance = model.chances(words, np.bincount(of_run, weights=learnt), keys[order], n[order])
         owner = flat(places["rows"])
-        opens = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+        starts = np.cumsum(lengths) - lengths
+        opened = np.append(True, owner[1:] != owner[:-1])
+        opened[starts] = True
+        opens = np.flatnonzero(opened)
         add = lambda values: np.add.reduceat(values, opens)
         base = np.log10((word_n + 1) / (model.total + model.distinct + 1))
         whole = [np.diff(np.append(opens, len(owner))), add((word_n > 0)[of_run].astype(np.int64)), add(ends.astype(np.int64))]
-        return pa.table(dict(zip(["row", *SUMS], map(pa.array, [owner[opens], *whole, add(base[of_run]), add(np.log10(chance)[of_run])]))))
+        sums = [*[values.astype(np.int32) for values in whole], add(base[of_run]), add(np.log10(chance)[of_run])]
+        cuts = np.append(np.searchsorted(opens, starts), len(opens))
+        return pa.table([places["slice"], *[lists(values, cuts) for values in (owner[opens], *sums)]], names=parts.names)
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        """Sums per text of one slice."""
+        rows, of_row = np.unique(flat(parts["rows"]), return_inverse=True)
+        sums = [np.bincount(of_row, weights=flat(parts[name])) for name in SUMS]
+        return pa.table([rows, *[values.astype(np.int64) for values in sums[:3]], *sums[3:]], names=["row", *SUMS])
 
     schema = "row bigint, n_tokens bigint, n_known bigint, texts bigint, base double, score double"
-    known = materialize(rows.select("text").mapInArrow(wanted, "group bigint, key bigint").distinct().join(counts, "key"), "known")
-    dealt = "group bigint, learnt boolean, rows array<bigint>, " + ", ".join(f"{name} array<bigint>" for name in columns)
+    weighed = "slice bigint, rows array<bigint>, n_tokens array<int>, n_known array<int>, texts array<int>, base array<double>, score array<double>"
+    dealt = "group bigint, slice bigint, learnt boolean, rows array<bigint>, " + ", ".join(f"{name} array<bigint>" for name in columns)
     total, shares = None, min(SHARES, groups)
     for share in range(shares):
         held = rows.mapInArrow(deal(share, shares), dealt).groupBy("group").cogroup(known.filter(F.col("group") % shares == share).groupBy("group"))
-        part = materialize(held.applyInArrow(weigh, schema).groupBy("row").agg(*[F.sum(name).alias(name) for name in SUMS]), "sums")
+        part = materialize(held.applyInArrow(weigh, weighed).groupBy("slice").applyInArrow(add_up, schema), "sums")
         total = part if total is None else total.unionByName(part)
     return total.groupBy("row").agg(*[F.sum(name).alias(name) for name in SUMS])
 
@@ -369,8 +437,8 @@ def learn_and_score(docs: DataFrame, training: Column, order: int = ORDER) -> Da
     row = F.xxhash64(doc_id.isNull(), doc_id, text).alias("row")
     texts = docs.select(row, text.alias("text"), F.coalesce(training, F.lit(False)).alias("learnt"))
     with shuffles_removed(docs.sparkSession):
-        model, counts = learn(texts.filter("learnt"), order)
-        sums = score_texts(texts, model, counts)
+        model, words = learn(texts.filter("learnt"), order)
+        sums = score_texts(texts, model, words)
     # equal rows were added up
     each = [(F.col(name) / F.col("texts")).cast("bigint").alias(name) for name in ("n_tokens", "n_known")]
     scores = [(F.col(name) / F.col("texts")).alias(to) for name, to in (("base", "base_score"), ("score", "score"))]

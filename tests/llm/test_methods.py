@@ -168,6 +168,22 @@ def test_model_scores_with_words_too_common_for_a_group(spark, monkeypatch, orde
     assert scores == {i: pytest.approx(score(t)) for i, t in enumerate(texts)}
 
 
+def test_counting_pairs_is_in_proportion_to_the_texts(spark, monkeypatch):
+    """Five times the texts give five times the counts at most, also when more words become
+    too common for one group; and the rows that hold them do not grow with the pairs."""
+    monkeypatch.setattr(ngram_model, "GROUP", 2000)
+    made = []
+    for size in (100, 500):
+        # made-up texts in which low numbers are common words
+        texts = [" ".join(f"w{int(random.Random(i * 1000 + j).paretovariate(0.7))}" for j in range(100)) for i in range(size)]
+        rows = spark.createDataFrame(list(enumerate(texts)), "row bigint, text string").withColumn("learnt", F.lit(True)).coalesce(1)
+        model, _ = ngram_model.learn(rows, 2)
+        asked = ngram_model.asked_counts(rows, model, 4).select(F.size("keys").alias("n")).collect()
+        made.append((len(model.hot), len(asked), sum(r.n for r in asked)))
+    (few, small_rows, small), (many, large_rows, large) = made
+    assert many > few and large_rows <= 5 * small_rows and large <= 5 * small
+
+
 def test_model_keeps_no_table_of_runs(spark):
     """What scoring leaves in the shared folder is small beside the texts."""
     texts = [made_up(i, 400, 3000) for i in range(500)]
